@@ -77,12 +77,15 @@ def group_concat(df: DataFrame, key: Column | str, value: Column | str,
         F.count(F.lit(1)).alias("n"))
 
 
-def cluster_sorted(df: DataFrame, key: Column | str, *order: Column | str) -> DataFrame:
+def cluster_sorted(df: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Bring each key's rows into one partition and sort every partition by
-    key, then ``order``.  The key leads the sort so a partitioned file writer
-    sees each key's rows together and keeps one file open."""
-    key = _col(key)
-    return df.repartition(key).sortWithinPartitions(key, *[_col(o) for o in order])
+    the key columns, then ``order``.
+
+    The key columns lead the sort, as plain columns, so a writer partitioning
+    by them recognises the order and keeps it; sorting by anything else first
+    makes the writer re-sort by key alone and lose the order of the lines."""
+    keys = list(keys)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *[_col(o) for o in order])
 
 
 def preview(df: DataFrame, n: int = 20, order: Sequence[Column | str] = ()) -> DataFrame:
