@@ -8,20 +8,12 @@ WITH id_lines AS (
     FROM id_files)
 """
 
-FOLDER_LINE_COUNTS_SQL = ID_LINES + """
-SELECT key, count(*)::BIGINT AS n FROM id_lines GROUP BY key
-"""
-
 FOLDER_COUNT_REPORT_SQL = ID_LINES + """
 , counts AS (SELECT key, count(*)::BIGINT AS n FROM id_lines WHERE key IS NOT NULL GROUP BY key)
 SELECT 'Map(' || coalesce(string_agg(key || ' -> ' || n, ', ' ORDER BY key), '') || ')' AS report
 FROM counts
 """
 
-LINES_WITH_FOLDER_SQL = ID_LINES + """
-SELECT folder, line FROM id_lines
-"""
-
 FOLDER_VALUE_CHECK_SQL = ID_LINES + """
 SELECT folder, count(DISTINCT path)::BIGINT AS n_files, count(*)::BIGINT AS n_lines
 FROM id_lines WHERE key IS NULL GROUP BY folder

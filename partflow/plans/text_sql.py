@@ -9,12 +9,6 @@ WITH doc_lines AS (
     FROM documents)
 """
 
-LINE_MATCH_REPORT_SQL = DOCUMENT_LINES + """
-SELECT count(*)::BIGINT AS lines, count_if(contains(line, 'a'))::BIGINT AS lines_a,
-       count_if(contains(line, 'b'))::BIGINT AS lines_b
-FROM doc_lines
-"""
-
 TERM_LINE_COUNTS_SQL = DOCUMENT_LINES + """
 SELECT t.term, count_if(contains(line, t.term))::BIGINT AS lines
 FROM doc_lines, (VALUES ('a'), ('b'), ('the'), ('data'), ('.*')) t(term)
