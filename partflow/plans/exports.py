@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from partflow.functions.lines import export_target, segment_line
 from partflow.functions.paths import decode_file_uri
-from partflow.operators.basic import cluster_sorted
+from partflow.operators.basic import cluster_sorted, writer_parallelism
 from partflow.plans.segments import segment_objects
 from partflow.session import new_run_dir
 from partflow.sinks.files import publish_files, write_partitioned_text
@@ -60,7 +60,8 @@ def request_targets(requests: DataFrame) -> DataFrame:
 def stage_lines(rows: DataFrame, keys: list[str], stage_dir: str,
                 compression: str | None = "gzip") -> None:
     """Write ``data`` lines sorted ascending within each key, one file per key."""
-    ordered = cluster_sorted(rows.select(*keys, "data"), keys, "data")
+    ordered = cluster_sorted(rows.select(*keys, "data"), keys, "data",
+                             partitions=writer_parallelism(rows.sparkSession))
     write_partitioned_text(ordered, stage_dir, keys, compression=compression)
 
 
@@ -71,18 +72,24 @@ def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) ->
     return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def stage_and_publish(spark: SparkSession, rows: DataFrame, names: DataFrame, keys: list[str],
-                      dest_root: str, run_dir: str, compression: str | None = "gzip",
-                      on_error: str = "raise") -> DataFrame:
+def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], dest_root: str,
+                      run_dir: str, names: DataFrame | None = None, target: Column | None = None,
+                      compression: str | None = "gzip", on_error: str = "raise") -> DataFrame:
     """Stage ``rows`` (``keys..., data``; string keys) and publish one file per
-    key under the name given by ``names`` (``keys..., target``).
-
-    Returns one row per target: ``target``, the keys, ``n_lines`` and
-    ``status`` (``ok``, ``missing`` when the key had no lines, ``failed``).
+    key.
+
+    Target names come either from ``names`` (``keys..., target``; keys
+    without lines are reported ``missing``) or from ``target``, an expression
+    over the keys applied to the staged folders, so the input is not read
+    again just to learn which keys exist.  Returns one row per target:
+    ``target``, the keys, ``n_lines`` and ``status`` (``ok``, ``missing``,
+    ``failed``).
     """
     stage_dir = f"{run_dir}/stage"
     stage_lines(rows, keys, stage_dir, compression)
     listing = list_staged_files(spark, stage_dir, keys)
+    if names is None:
+        names = listing.select(*keys).distinct().withColumn("target", target)
     manifest = listing.join(names, on=keys).select(F.col("path").alias("source"), "target")
     published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error)
     counts = staged_line_counts(spark, stage_dir, keys)
@@ -147,8 +154,8 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
             .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
             .join(wanted, on=["customer_id", "day"], how="left_semi"))
     names = targets.select("customer_id", "day", "target")
-    status = stage_and_publish(spark, rows, names, ["customer_id", "day"], dest_root, run_dir,
-                               on_error=on_error)
+    status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
+                               names=names, on_error=on_error)
     return (status.join(targets.select("target", "export_date"), on="target")
             .select("target", "customer_id", "export_date", "n_lines", "status"))
 
@@ -265,9 +272,8 @@ def run_direct_export(spark: SparkSession, lines: DataFrame, dest_prefix: str,
     not written.  Returns the status per object."""
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     rows = exportable_lines(lines).where(~unsafe_key(F.col("customer_id")))
-    names = rows.select("customer_id").distinct().select(
-        "customer_id", F.format_string(name_format, F.col("customer_id")).alias("target"))
-    return stage_and_publish(spark, rows, names, ["customer_id"], dest_prefix, run_dir,
+    return stage_and_publish(spark, rows, ["customer_id"], dest_prefix, run_dir,
+                             target=F.format_string(name_format, F.col("customer_id")),
                              compression=None)
 
 
@@ -291,10 +297,10 @@ def run_daily_export(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     rows = (exportable_lines(lines).join(active, on="customer_id", how="left_semi")
             .where(~unsafe_key(F.col("customer_id")) & F.col("dt").isNotNull())
             .withColumn("day", F.date_format("dt", "yyyy-MM-dd")))
-    names = rows.select("customer_id", "day").distinct().withColumn(
-        "target", F.concat(F.lit("dt="), F.regexp_replace("day", "-", ""), F.lit("/"),
-                           F.col("customer_id"), F.lit("-user.tsv.gz")))
-    status = stage_and_publish(spark, rows, names, ["customer_id", "day"], dest_root, run_dir)
+    target = F.concat(F.lit("dt="), F.regexp_replace("day", "-", ""), F.lit("/"),
+                      F.col("customer_id"), F.lit("-user.tsv.gz"))
+    status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
+                               target=target)
     return status.select("target", "customer_id", F.to_date("day").alias("dt"), "n_lines",
                          "status")
 
@@ -323,9 +329,9 @@ def run_file_per_key(spark: SparkSession, rows: DataFrame, dest_dir: str, stagin
     rejected = rows.where(bad_key | F.col("data").isNull()).withColumn(
         "reason", F.when(bad_key, "unsafe_key").otherwise("no_record"))
     good = rows.where(~bad_key & F.col("data").isNotNull())
-    names = good.select("key").distinct().select(
-        "key", F.format_string(name_format, F.col("key")).alias("target"))
-    status = stage_and_publish(spark, good, names, ["key"], dest_dir, run_dir, compression=None)
+    status = stage_and_publish(spark, good, ["key"], dest_dir, run_dir,
+                               target=F.format_string(name_format, F.col("key")),
+                               compression=None)
     return status, rejected
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from partflow.operators.latest import KeyedTable
 from partflow.operators.pairs import pair_overlap
+from partflow.operators.similarity import minhash_signatures, similar_pairs
 from partflow.session import new_run_dir
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
@@ -157,6 +158,21 @@ def segment_pair_overlap(spark: SparkSession, tables_dir: str, min_users: int =
                         F.col("members_a").alias("users_a"), F.col("members_b").alias("users_b"))
 
 
+def segment_similarity_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
+                              num_hashes: int = 64, bands: int = 16) -> DataFrame:
+    """Pairs of segments of one customer whose audiences are near-duplicates:
+    estimated Jaccard index of their user sets at least ``threshold``.
+
+    Signatures are MinHash minimums (fixed size per segment); candidates come
+    from LSH bands, so no user's segment list is ever expanded into pairs."""
+    m = memberships(segment_objects(spark, tables_dir))
+    sigs = minhash_signatures(m, ["customer_id"], "segment", "user_id", num_hashes)
+    pairs = similar_pairs(sigs, ["customer_id"], "segment", bands=bands, threshold=threshold,
+                          sort_key=segment_order)
+    return pairs.select("customer_id", F.col("item_a").alias("segment_a"),
+                        F.col("item_b").alias("segment_b"), "jaccard")
+
+
 def customer_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of customers with the users both have in the feed."""
     objects = segment_objects(spark, tables_dir)

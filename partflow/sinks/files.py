@@ -8,14 +8,23 @@ files (listed without reading them) is copied byte for byte on executors.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partflow.sinks import fs as fs_helpers
 from partflow.sinks.fs import to_pyarrow_uri
 
+# The copy function runs in executor Python workers.  Shipping this module and
+# its path helpers by value means workers need only pyarrow, not an installed
+# copy of this package.
+cloudpickle.register_pickle_by_value(fs_helpers)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: schema of the status rows the publisher reports, one per target
 PUBLISH_STATUS = "target string, source string, bytes bigint, status string, error string"
 

@@ -97,3 +97,22 @@ def test_keyed_table_merge_is_idempotent_and_order_free(spark, tmp_path):
     result = sorted(tuple(r) for r in forward.read().select("key", "o", "v").collect())
     assert result == sorted(tuple(r) for r in backward.read().select("key", "o", "v").collect())
     assert result == [("k1", 3, "c"), ("k2", 2, "b"), ("k3", 1, "x")]
+
+
+def test_minhash_pairs_find_near_duplicates(spark):
+    from partflow.operators.similarity import minhash_signatures, similar_pairs
+    rnd = random.Random(3)
+    base = {f"u{i}" for i in range(200)}
+    sets = {"1": base, "2": set(list(base)[:190]) | {"x1"}, "3": {f"v{i}" for i in range(150)},
+            "4": {f"v{i}" for i in range(150)} | {f"w{i}" for i in range(150)}, "5": {"solo"}}
+    rows = [("c", item, m) for item, members in sets.items() for m in members]
+    rows += [("c", "1", rnd.choice(sorted(base))) for _ in range(50)]  # repeated memberships
+    df = spark.createDataFrame(rows, "g string, item string, m string")
+    sigs = minhash_signatures(df, ["g"], "item", "m", num_hashes=128)
+    got = {(r.item_a, r.item_b): r.jaccard for r in
+           similar_pairs(sigs, ["g"], "item", bands=32, threshold=0.4).collect()}
+    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+             for a in sets for b in sets if int(a) < int(b)}
+    assert {p for p, j in exact.items() if j >= 0.6} <= set(got)
+    assert all(abs(got[p] - exact[p]) < 0.2 for p in got)
+    assert all(exact[p] >= 0.2 for p in got)
