@@ -31,7 +31,7 @@ from partflow.sources.files import list_staged_files
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
 
-#: keys that cannot name a file safely
+
 def unsafe_key(key: Column) -> Column:
     """True for a key that must not become a file name: NULL, empty, ``.``,
     ``..`` or containing ``/``."""
