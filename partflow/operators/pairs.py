@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partflow.session import shared_dir
+
 
 def pair_overlap(memberships: DataFrame, groups: Sequence[str], item: str, member: str,
                  sort_key: Callable[[Column], Column] | None = None,
@@ -27,8 +29,11 @@ def pair_overlap(memberships: DataFrame, groups: Sequence[str], item: str, membe
     item itself) sharing at least ``min_shared`` distinct members.
     """
     groups = list(groups)
+    shared_dir(memberships.sparkSession)
+    # The distinct memberships feed several branches; checkpointing them to the
+    # shared checkpoint folder reads and parses the input once.
     distinct = memberships.select(*groups, item, member).where(
-        F.col(item).isNotNull() & F.col(member).isNotNull()).distinct()
+        F.col(item).isNotNull() & F.col(member).isNotNull()).distinct().checkpoint()
     sizes = distinct.groupBy(*groups, item).agg(F.count(F.lit(1)).alias("_members"))
     eligible = distinct
     if min_shared > 1:
