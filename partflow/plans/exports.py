@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.lines import export_target, segment_line
-from partflow.functions.paths import decode_file_uri
-from partflow.operators.basic import cluster_sorted, writer_parallelism
+from partflow.functions.paths import decode_file_uri, dt_of_path
+from partflow.operators.basic import writer_parallelism
 from partflow.plans.segments import segment_objects
 from partflow.session import new_run_dir
 from partflow.sinks.files import publish_files, write_partitioned_text
@@ -48,6 +48,15 @@ def exportable_lines(lines: DataFrame) -> DataFrame:
     return objects.select("customer_id", "dt", segment_line("user_id", "segments").alias("data"))
 
 
+def lines_of_days(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Lines whose path's ``dt=`` folder is one of ``days`` (column
+    ``export_date``).  The day comes from the path, so lines of other days
+    are dropped before any JSON is parsed."""
+    wanted = days.select(F.col("export_date").alias("_day")).distinct()
+    return (lines.withColumn("_day", dt_of_path("path"))
+            .join(wanted, on="_day", how="left_semi").drop("_day"))
+
+
 def request_targets(requests: DataFrame) -> DataFrame:
     """Distinct targets of export requests with a customer:
     ``target, customer_id, export_date``."""
@@ -59,12 +68,28 @@ def request_targets(requests: DataFrame) -> DataFrame:
 
 def stage_lines(rows: DataFrame, keys: list[str], stage_dir: str,
                 compression: str | None = "gzip") -> None:
-    """Write ``data`` lines sorted ascending within each key, one file per key."""
-    ordered = cluster_sorted(rows.select(*keys, "data"), keys, "data",
-                             partitions=writer_parallelism(rows.sparkSession))
+    """Write each key's ``data`` lines, sorted ascending, as one or more parts.
+
+    Range partitioning on (keys, line) gives every task a contiguous slice of
+    the global order, sampled so slices are of similar size: a key holding a
+    large share of the rows is spread over many tasks, each writing and
+    compressing one sorted part; small keys share a task.  A part's number is
+    its task's partition index, so parts in number order are the key's lines
+    in order."""
+    spark = rows.sparkSession
+    ordered = (rows.select(*keys, "data")
+               .repartitionByRange(writer_parallelism(spark), *keys, "data")
+               .sortWithinPartitions(*keys, "data"))
     write_partitioned_text(ordered, stage_dir, keys, compression=compression)
 
 
+def staged_parts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFrame:
+    """Staged files with their part number (the writing task's partition)."""
+    listing = list_staged_files(spark, stage_dir, keys)
+    return listing.withColumn(
+        "part", F.regexp_extract(F.col("path"), r"/part-(\d+)[^/]*$", 1).cast("int"))
+
+
 def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFrame:
     """Lines per key in a staging folder, read back from the staged files."""
     schema = ", ".join(["value string"] + [f"`{k}` string" for k in keys])
@@ -87,10 +112,10 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
     """
     stage_dir = f"{run_dir}/stage"
     stage_lines(rows, keys, stage_dir, compression)
-    listing = list_staged_files(spark, stage_dir, keys)
+    listing = staged_parts(spark, stage_dir, keys)
     if names is None:
         names = listing.select(*keys).distinct().withColumn("target", target)
-    manifest = listing.join(names, on=keys).select(F.col("path").alias("source"), "target")
+    manifest = listing.join(names, on=keys).select(F.col("path").alias("source"), "target", "part")
     published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error)
     counts = staged_line_counts(spark, stage_dir, keys)
     status = (names.join(counts, on=keys, how="left")
@@ -150,7 +175,7 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     targets = request_targets(requests).withColumn("day", F.date_format("export_date", "yyyy-MM-dd"))
     wanted = targets.select("customer_id", "day").distinct()
-    rows = (exportable_lines(lines)
+    rows = (exportable_lines(lines_of_days(lines, targets))
             .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
             .join(wanted, on=["customer_id", "day"], how="left_semi"))
     names = targets.select("customer_id", "day", "target")
@@ -187,10 +212,11 @@ def staged_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, files and compressed bytes per (customer, day)."""
     lines = read_table(spark, tables_dir, "segment_lines", "path", "line")
     requests = read_table(spark, tables_dir, "export_requests")
-    wanted = (request_targets(requests)
-              .select("customer_id", F.date_format("export_date", "yyyy-MM-dd").alias("day"))
+    targets = request_targets(requests)
+    wanted = (targets.select("customer_id", F.date_format("export_date", "yyyy-MM-dd").alias("day"))
               .distinct())
-    rows = (exportable_lines(lines).withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
+    rows = (exportable_lines(lines_of_days(lines, targets))
+            .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
             .join(wanted, on=["customer_id", "day"], how="left_semi"))
     stage_dir = f"{new_run_dir(spark, 'staged-manifest')}/stage"
     stage_lines(rows, ["customer_id", "day"], stage_dir)

@@ -26,8 +26,7 @@ cloudpickle.register_pickle_by_value(fs_helpers)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: schema of the status rows the publisher reports, one per target
-PUBLISH_STATUS = "target string, source string, bytes bigint, status string, error string"
-
+PUBLISH_STATUS = "target string, parts int, bytes bigint, status string, error string"
 
 def write_partitioned_text(df: DataFrame, root: str, partition_by: Sequence[str],
                            compression: str | None = "gzip",
@@ -42,7 +41,8 @@ def write_partitioned_text(df: DataFrame, root: str, partition_by: Sequence[str]
 
 
 def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each (source, target) file; runs inside executor tasks."""
+    """Assemble each target from its parts, byte for byte and in part order;
+    runs inside executor tasks on rows sorted by (target, part)."""
     import uuid
 
     from pyarrow import fs as pafs
@@ -50,70 +50,114 @@ def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     ctx = TaskContext.get()
     attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0"
+    out = {"target": [], "parts": [], "bytes": [], "status": [], "error": []}
+    current = {}
+
+    def open_target(name, uri):
+        current.clear()
+        current.update(name=name, parts=0, bytes=0, error=None, stream=None)
+        try:
+            fs, path = pafs.FileSystem.from_uri(to_pyarrow_uri(uri))
+            parent, _, base = path.rpartition("/")
+            fs.create_dir(parent, recursive=True)
+            tmp = f"{parent}/.{base}.{attempt}-{uuid.uuid4().hex}.tmp"
+            current.update(fs=fs, path=path, tmp=tmp,
+                           stream=fs.open_output_stream(tmp, compression=None))
+        except Exception as exc:  # reported in the status row of the target
+            current["error"] = f"{type(exc).__name__}: {exc}"
+
+    def append(source):
+        if current["error"] is not None:
+            return
+        try:
+            src_fs, src_path = pafs.FileSystem.from_uri(to_pyarrow_uri(source))
+            with src_fs.open_input_stream(src_path, compression=None) as src:
+                while True:
+                    chunk = src.read(8 << 20)
+                    if not chunk:
+                        break
+                    current["stream"].write(chunk)
+                    current["bytes"] += len(chunk)
+            current["parts"] += 1
+        except Exception as exc:  # reported in the status row of the target
+            current["error"] = f"{type(exc).__name__}: {exc}"
+
+    def close_target():
+        if not current:
+            return
+        try:
+            if current.get("stream") is not None:
+                current["stream"].close()
+                if current["error"] is None:
+                    current["fs"].move(current["tmp"], current["path"])
+                else:
+                    current["fs"].delete_file(current["tmp"])
+        except Exception as exc:  # reported in the status row of the target
+            current["error"] = current["error"] or f"{type(exc).__name__}: {exc}"
+        failed = current["error"] is not None
+        out["target"].append(current["name"])
+        out["parts"].append(current["parts"])
+        out["bytes"].append(None if failed else current["bytes"])
+        out["status"].append("failed" if failed else "ok")
+        out["error"].append(current["error"])
+        current.clear()
+
     for batch in batches:
-        sources = batch.column("source").to_pylist()
-        targets = batch.column("target_uri").to_pylist()
-        names = batch.column("target").to_pylist()
-        out = {"target": [], "source": [], "bytes": [], "status": [], "error": []}
-        for source, target, name in zip(sources, targets, names):
-            copied, status, error = None, "ok", None
-            try:
-                src_fs, src_path = pafs.FileSystem.from_uri(to_pyarrow_uri(source))
-                dst_fs, dst_path = pafs.FileSystem.from_uri(to_pyarrow_uri(target))
-                parent, _, base = dst_path.rpartition("/")
-                dst_fs.create_dir(parent, recursive=True)
-                tmp = f"{parent}/.{base}.{attempt}-{uuid.uuid4().hex}.tmp"
-                copied = 0
-                with src_fs.open_input_stream(src_path, compression=None) as src, \
-                        dst_fs.open_output_stream(tmp, compression=None) as dst:
-                    while True:
-                        chunk = src.read(8 << 20)
-                        if not chunk:
-                            break
-                        dst.write(chunk)
-                        copied += len(chunk)
-                dst_fs.move(tmp, dst_path)
-            except Exception as exc:  # reported per file, never swallowed silently
-                status, error = "failed", f"{type(exc).__name__}: {exc}"
-            out["target"].append(name)
-            out["source"].append(source)
-            out["bytes"].append(copied)
-            out["status"].append(status)
-            out["error"].append(error)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("target", pa.string()), ("source", pa.string()), ("bytes", pa.int64()),
-            ("status", pa.string()), ("error", pa.string())]))
-
-
-def check_one_source_per_target(manifest: DataFrame, target: str = "target") -> None:
-    """Refuse a manifest in which two different files would land on one target."""
-    clashes = (manifest.groupBy(target).agg(F.count_distinct("source").alias("n"))
-               .where(F.col("n") > 1).limit(5).collect())
+        for name, uri, source in zip(batch.column("target").to_pylist(),
+                                     batch.column("target_uri").to_pylist(),
+                                     batch.column("source").to_pylist()):
+            if current.get("name") != name:
+                close_target()
+                open_target(name, uri)
+            append(source)
+    close_target()
+    yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+        ("target", pa.string()), ("parts", pa.int32()), ("bytes", pa.int64()),
+        ("status", pa.string()), ("error", pa.string())]))
+
+
+def source_folder(source: Column) -> Column:
+    """Folder holding a staged file."""
+    return F.regexp_replace(source, "/[^/]*$", "")
+
+
+def check_one_origin_per_target(manifest: DataFrame) -> None:
+    """Refuse a manifest in which files of two different origins (staging
+    folders) would land on one target, or two files claim the same part."""
+    part = F.col("part") if "part" in manifest.columns else F.lit(0)
+    clashes = (manifest.groupBy("target")
+               .agg(F.count_distinct(source_folder(F.col("source"))).alias("origins"),
+                    F.count(F.lit(1)).alias("files"), F.count_distinct(part).alias("parts"))
+               .where((F.col("origins") > 1) | (F.col("files") > F.col("parts")))
+               .limit(5).collect())
     if clashes:
-        names = ", ".join(r[target] for r in clashes)
-        raise ValueError(f"several staged files for one target: {names}")
+        names = ", ".join(r["target"] for r in clashes)
+        raise ValueError(f"several staged files compete for one target: {names}")
 
 
 def publish_files(spark: SparkSession, manifest: DataFrame, dest_root: str,
                   status_dir: str, on_error: str = "raise") -> DataFrame:
-    """Copy staged files byte for byte to ``<dest_root>/<target>``.
-
-    ``manifest`` has ``source`` (a staged file) and ``target`` (a name
-    relative to ``dest_root``).  Copies run in parallel on executors; each is
-    written under a private temporary name and then moved into place, so a
-    retried task never leaves a partial file under the target name.  The
-    status rows are written to ``status_dir`` once and read back, so the copy
-    runs exactly once, eagerly.  With ``on_error='raise'`` a failed copy
-    raises after the status has been written; ``'warn'`` only reports it.
+    """Deliver staged files byte for byte to ``<dest_root>/<target>``.
+
+    ``manifest`` has ``source`` (a staged file), ``target`` (a name relative
+    to ``dest_root``) and optionally ``part``: a target made of several
+    parts receives their bytes concatenated in part order (for gzip parts
+    this is a valid multi-member gzip file).  Targets are assembled in
+    parallel on executors; each is written under a private temporary name
+    and then moved into place, so a retried task never leaves a partial file
+    under the target name.  The status rows (one per target) are written to
+    ``status_dir`` once and read back, so the copy runs exactly once,
+    eagerly.  With ``on_error='raise'`` a failed target raises after the
+    status has been written; ``'warn'`` only reports it.
     """
-    check_one_source_per_target(manifest)
+    check_one_origin_per_target(manifest)
     root = dest_root.rstrip("/")
-    work = manifest.select("source", "target",
+    part = F.col("part") if "part" in manifest.columns else F.lit(0)
+    work = manifest.select("source", "target", part.alias("part"),
                            F.concat(F.lit(root + "/"), F.col("target")).alias("target_uri"))
-    n_files = work.count()
-    if n_files:
-        tasks = max(1, min(n_files, spark.sparkContext.defaultParallelism * 4))
-        work = work.repartition(tasks, "target")
+    n_targets = work.select("target").distinct().count()
+    tasks = max(1, min(n_targets, spark.sparkContext.defaultParallelism * 4))
+    work = work.repartition(tasks, "target").sortWithinPartitions("target", "part")
     work.mapInArrow(_copy_partition, PUBLISH_STATUS).write.mode("errorifexists").parquet(status_dir)
     status = spark.read.parquet(status_dir)
     failed = status.where(F.col("status") == "failed").limit(3).collect()

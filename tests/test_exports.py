@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partflow.plans.exports import (keyed_record_lines, run_direct_export, run_file_per_key,
                                     run_staged_export)
-from partflow.sinks.files import check_one_source_per_target
+from partflow.sinks.files import check_one_origin_per_target
 
 # invented users, customers and requests for the tests
 LINES = [
@@ -57,9 +57,42 @@ def test_staged_export_delivers_sorted_gzip_under_exact_names(spark, tmp_path):
 
 
 def test_two_staged_files_for_one_target_are_refused(spark):
-    manifest = spark.createDataFrame([("s1", "t"), ("s2", "t"), ("s3", "u")], "source string, target string")
+    clash = spark.createDataFrame([("/stage/k=a/p0", "t", 0), ("/stage/k=b/p0", "t", 1),
+                                   ("/stage/k=c/p0", "u", 0)], "source string, target string, part int")
     with pytest.raises(ValueError, match="t"):
-        check_one_source_per_target(manifest)
+        check_one_origin_per_target(clash)
+    same_part = spark.createDataFrame([("/stage/k=a/p0", "t", 0), ("/stage/k=a/p1", "t", 0)],
+                                      "source string, target string, part int")
+    with pytest.raises(ValueError, match="t"):
+        check_one_origin_per_target(same_part)
+    parts = spark.createDataFrame([("/stage/k=a/p0", "t", 0), ("/stage/k=a/p1", "t", 3)],
+                                  "source string, target string, part int")
+    check_one_origin_per_target(parts)
+
+
+def test_hot_target_is_staged_in_parts_and_delivered_whole(spark, tmp_path):
+    from partflow.plans.exports import read_delivered_lines, staged_parts
+    # invented ids: one customer with many lines, one with few
+    hot = [("dt=2026-03-04/h.json", '{"customerId":"big","userId":"u%05d","segments":[%d]}' % (i, i))
+           for i in range(3000)]
+    cold = [("dt=2026-03-04/c.json", '{"customerId":"small","userId":"v%d","segments":[]}' % i)
+            for i in range(5)]
+    lines = spark.createDataFrame(hot + cold, "path string, line string").repartition(5)
+    day = dt.date(2026, 3, 4)
+    reqs = requests(spark, [(1, "big", day, "s", "p"), (1, "small", day, "s", "p")])
+    dest = tmp_path / "dest"
+    status = run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(dest))
+    assert {r.target: r.n_lines for r in status.collect()} == {
+        "p/dt=20260304/s-big-user.tsv.gz": 3000, "p/dt=20260304/s-small-user.tsv.gz": 5}
+    stage_root = next((tmp_path / "stage").iterdir()) / "stage"
+    parts = staged_parts(spark, str(stage_root), ["customer_id", "day"])
+    assert parts.where("customer_id = 'big'").count() > 1
+    with gzip.open(dest / "p/dt=20260304/s-big-user.tsv.gz", "rt", encoding="utf-8") as fh:
+        content = fh.read().splitlines()
+    assert content == sorted(f"u{i:05d}\t{i}" for i in range(3000))
+    delivered = read_delivered_lines(spark, str(dest)).where("target like '%big%'")
+    got = sorted((r.line_index, r.data) for r in delivered.collect())
+    assert got == list(enumerate(content))
 
 
 def test_failed_copy_is_reported_then_raised(spark, tmp_path):
