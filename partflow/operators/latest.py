@@ -28,23 +28,35 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 class KeyedTable:
-    """A table kept one row per key, merged batch by batch.
+    """A table kept one row per key, merged batch by batch (merge on read).
 
-    Every merge writes a complete new version below ``root`` and reads it
-    back, which also cuts the lineage of the merged plan.  A version becomes
-    current only once Spark's writer has committed it, so a job that dies
-    mid-merge leaves the previous version in place.
+    Below ``root`` the table is a sequence of committed segments
+    ``s=<n>-full`` (a compacted copy of the whole table) and ``s=<n>-delta``
+    (one merged batch, already reduced to its newest row per key).  A merge
+    writes only its batch, so its cost follows the batch, not the table.
+    Reading takes the newest row per key over the latest full segment and the
+    deltas after it; every ``compact_every`` deltas a new full segment is
+    written.  Because the newest row per key is an associative, idempotent
+    choice, replaying a batch or merging batches in any order leaves the same
+    table.  A segment counts only once Spark's writer has committed it, so a
+    job that dies mid-merge leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str], payload: Sequence[str]):
+                 order: Sequence[str], payload: Sequence[str], compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.payload = list(payload)
+        self.compact_every = compact_every
 
-    def _versions(self) -> list[int]:
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys(self.keys + self.order + self.payload))
+
+    def _segments(self) -> list[tuple[int, str, str]]:
+        """Committed segments as (number, kind, path), oldest first."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -54,27 +66,49 @@ class KeyedTable:
         found = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
+            if not name.startswith("s=") or "-" not in name:
+                continue
+            number, kind = name[2:].split("-", 1)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((int(number), kind, f"{self.root}/{name}"))
         return sorted(found)
 
+    def _live(self) -> list[tuple[int, str, str]]:
+        segments = self._segments()
+        fulls = [i for i, seg in enumerate(segments) if seg[1] == "full"]
+        return segments[fulls[-1]:] if fulls else segments
+
     def read(self) -> DataFrame | None:
-        """The current version, or None before the first merge."""
-        versions = self._versions()
-        if not versions:
+        """The current table, or None before the first merge."""
+        live = self._live()
+        if not live:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={versions[-1]:09d}")
+        frames = [self.spark.read.parquet(path).select(*self.columns) for _, _, path in live]
+        if len(frames) == 1:
+            return frames[0]
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        return newest_per_key(union, self.keys, self.order, self.columns[len(self.keys):])
+
+    def _write(self, df: DataFrame, kind: str) -> None:
+        segments = self._segments()
+        number = segments[-1][0] + 1 if segments else 1
+        df.write.mode("errorifexists").parquet(f"{self.root}/s={number:09d}-{kind}")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch (columns: keys, order, payload) and return the new version."""
-        cols = list(dict.fromkeys(self.keys + self.order + self.payload))
+        """Merge a batch (columns: keys, order, payload) and return the table."""
+        reduced = newest_per_key(batch.select(*self.columns), self.keys, self.order,
+                                 self.columns[len(self.keys):])
+        self._write(reduced, "delta" if self._segments() else "full")
+        deltas = [seg for seg in self._live() if seg[1] == "delta"]
+        if len(deltas) >= self.compact_every:
+            self._write(self.read(), "full")
+        return self.read()
+
+    def compact(self) -> DataFrame:
+        """Write the current table as a full segment and return it."""
         current = self.read()
-        rows = batch.select(*cols)
         if current is not None:
-            rows = current.select(*cols).unionByName(rows)
-        merged = newest_per_key(rows, self.keys, self.order, cols[len(self.keys):])
-        versions = self._versions()
-        target = f"{self.root}/v={(versions[-1] + 1 if versions else 1):09d}"
-        merged.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+            self._write(current, "full")
+        return self.read()

@@ -116,3 +116,19 @@ def test_minhash_pairs_find_near_duplicates(spark):
     assert {p for p, j in exact.items() if j >= 0.6} <= set(got)
     assert all(abs(got[p] - exact[p]) < 0.2 for p in got)
     assert all(exact[p] >= 0.2 for p in got)
+
+
+def test_keyed_table_compaction_keeps_the_newest_rows(spark, tmp_path):
+    rnd = random.Random(11)
+    rows = [(f"k{rnd.randrange(20)}", rnd.randrange(1000), f"v{i}") for i in range(300)]
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"], compact_every=2)
+    for start in range(0, 300, 50):
+        table.merge(spark.createDataFrame(rows[start:start + 50], "key string, o int, v string"))
+    want = {}
+    for key, o, v in rows:
+        if key not in want or (o, v) > want[key]:
+            want[key] = (o, v)
+    got = {r.key: (r.o, r.v) for r in table.read().collect()}
+    assert {k: o for k, (o, _) in got.items()} == {k: o for k, (o, _) in want.items()}
+    kinds = [kind for _, kind, _ in table._segments()]
+    assert kinds.count("full") >= 2 and kinds[0] == "full"
