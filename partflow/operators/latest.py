@@ -43,13 +43,16 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str], payload: Sequence[str], compact_every: int = 8):
+                 order: Sequence[str], payload: Sequence[str], compact_every: int = 8,
+                 partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.payload = list(payload)
         self.compact_every = compact_every
+        # key columns to lay segments out by, so reads filtered on them prune files
+        self.partition_by = list(partition_by)
 
     @property
     def columns(self) -> list[str]:
@@ -94,7 +97,10 @@ class KeyedTable:
     def _write(self, df: DataFrame, kind: str) -> None:
         segments = self._segments()
         number = segments[-1][0] + 1 if segments else 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/s={number:09d}-{kind}")
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/s={number:09d}-{kind}")
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch (columns: keys, order, payload) and return the table."""
