@@ -161,6 +161,20 @@ def read_delivered_lines(spark: SparkSession, dest_root: str) -> DataFrame:
 
 # --- staged export of requested customers ---------------------------------------------
 
+def requested_rows(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Export lines of the requested customers and days, and the targets.
+
+    Returns (rows ``customer_id, day, data``; targets ``target, customer_id,
+    export_date, day``)."""
+    targets = request_targets(requests).withColumn("day", F.date_format("export_date", "yyyy-MM-dd"))
+    wanted = targets.select("customer_id", "day").distinct()
+    rows = (exportable_lines(lines_of_days(lines, targets))
+            .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
+            .join(wanted, on=["customer_id", "day"], how="left_semi")
+            .select("customer_id", "day", "data"))
+    return rows, targets
+
+
 def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame,
                       staging_root: str, dest_root: str, on_error: str = "raise") -> DataFrame:
     """Deliver, for each requested customer and day, that customer's lines of
@@ -173,11 +187,7 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
     status is written when a copy failed and ``on_error='raise'``.
     """
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    targets = request_targets(requests).withColumn("day", F.date_format("export_date", "yyyy-MM-dd"))
-    wanted = targets.select("customer_id", "day").distinct()
-    rows = (exportable_lines(lines_of_days(lines, targets))
-            .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
-            .join(wanted, on=["customer_id", "day"], how="left_semi"))
+    rows, targets = requested_rows(lines, requests)
     names = targets.select("customer_id", "day", "target")
     status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
                                names=names, on_error=on_error)
