@@ -365,6 +365,47 @@ def late_files(lines: DataFrame, feed: str) -> DataFrame:
                     (delay / F.lit(3.6e9)).alias("delay_hours"), "n_lines"))
 
 
+def segment_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every partner file of the segment feed: its day, arrival and
+    delay, and how many of its lines are blank, malformed, valid objects, or
+    objects missing the customer, the user or the segment list."""
+    parsed = parsed_lines(spark, tables_dir, "arrived_at")
+    obj = F.col("is_object")
+    files = parsed.groupBy("path").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("blank")).alias("blank"),
+        F.count_if(~F.col("blank") & ~obj).alias("malformed"),
+        F.count_if(obj).alias("objects"),
+        F.count_if(obj & F.col("customer_id").isNull()).alias("no_customer"),
+        F.count_if(obj & F.col("user_id").isNull()).alias("no_user"),
+        F.count_if(obj & F.col("segments").isNull()).alias("no_segments"))
+    dt = F.regexp_extract("path", r"^dt=(\d{4}-\d{2}-\d{2})/", 1)
+    files = files.withColumn("dt", F.try_to_date(F.nullif(dt, F.lit("")), "yyyy-MM-dd"))
+    delay = F.timestamp_diff("MICROSECOND", F.col("dt").cast("timestamp_ntz"),
+                             F.col("arrived_at").cast("timestamp_ntz")) / F.lit(3.6e9)
+    return files.select("path", "dt", "arrived_at", delay.alias("delay_hours"), "lines", "blank",
+                        "malformed", "objects", "no_customer", "no_user", "no_segments")
+
+
+def customer_audience_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and data day: distinct users that day, users seen for the
+    first time that day, and the customer's audience size up to that day.
+
+    Each (customer, user) is reduced to its first day before counting, so the
+    running total is a window over one row per customer and day."""
+    objects = segment_objects(spark, tables_dir).where(
+        F.col("customer_id").isNotNull() & F.col("user_id").isNotNull() & F.col("dt").isNotNull())
+    daily = objects.groupBy("customer_id", "dt").agg(F.count_distinct("user_id").alias("users"))
+    first = objects.groupBy("customer_id", "user_id").agg(F.min("dt").alias("dt"))
+    new = first.groupBy("customer_id", "dt").agg(F.count(F.lit(1)).alias("new_users"))
+    w = Window.partitionBy("customer_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.join(new, on=["customer_id", "dt"], how="left")
+            .withColumn("new_users", F.coalesce("new_users", F.lit(0)))
+            .withColumn("audience", F.sum("new_users").over(w))
+            .select("customer_id", "dt", "users", "new_users", "audience"))
+
+
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner files of both feeds that arrived after the day following their data day."""
     segs = read_table(spark, tables_dir, "segment_lines", "path", "arrived_at")

@@ -168,3 +168,38 @@ SELECT feed, path, dt, arrived_at,
        epoch_us(arrived_at - CAST(dt AS TIMESTAMP)) / 3.6e9 AS delay_hours, n_lines
 FROM dated WHERE arrived_at >= CAST(dt AS TIMESTAMP) + INTERVAL 2 DAY
 """
+
+SEGMENT_FILE_QUALITY_SQL = r"""
+WITH parsed AS (
+    SELECT path, arrived_at, regexp_full_match(line, '\s*') AS blank,
+           coalesce(CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT', false) AS obj,
+           line FROM segment_lines),
+fields AS (
+    SELECT *, CASE WHEN obj THEN json_extract_string(line, '$.customerId') END AS c,
+           CASE WHEN obj THEN json_extract_string(line, '$.userId') END AS u,
+           CASE WHEN obj THEN coalesce(json_type(line, '$.segments'), 'NULL') END AS st
+    FROM parsed),
+files AS (
+    SELECT path, max(arrived_at) AS arrived_at, count(*)::BIGINT AS lines,
+           count_if(blank)::BIGINT AS blank, count_if(NOT blank AND NOT obj)::BIGINT AS malformed,
+           count_if(obj)::BIGINT AS objects, count_if(obj AND c IS NULL)::BIGINT AS no_customer,
+           count_if(obj AND u IS NULL)::BIGINT AS no_user,
+           count_if(obj AND st = 'NULL')::BIGINT AS no_segments
+    FROM fields GROUP BY path),
+dated AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(path, '^dt=(\d{4}-\d{2}-\d{2})/', 1), '') AS DATE) AS dt
+          FROM files)
+SELECT path, dt, arrived_at, epoch_us(arrived_at - CAST(dt AS TIMESTAMP)) / 3.6e9 AS delay_hours,
+       lines, blank, malformed, objects, no_customer, no_user, no_segments
+FROM dated
+"""
+
+CUSTOMER_AUDIENCE_GROWTH_SQL = SEGMENT_OBJECTS + """
+, cu AS (SELECT customer_id, user_id, dt FROM seg
+         WHERE customer_id IS NOT NULL AND user_id IS NOT NULL AND dt IS NOT NULL),
+daily AS (SELECT customer_id, dt, count(DISTINCT user_id)::BIGINT AS users FROM cu GROUP BY ALL),
+first AS (SELECT customer_id, user_id, min(dt) AS dt FROM cu GROUP BY ALL),
+new AS (SELECT customer_id, dt, count(*)::BIGINT AS new_users FROM first GROUP BY ALL)
+SELECT d.customer_id, d.dt, users, coalesce(new_users, 0)::BIGINT AS new_users,
+       sum(coalesce(new_users, 0)) OVER (PARTITION BY d.customer_id ORDER BY d.dt)::BIGINT AS audience
+FROM daily d LEFT JOIN new n ON n.customer_id = d.customer_id AND n.dt = d.dt
+"""
