@@ -99,7 +99,8 @@ def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) ->
 
 def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], dest_root: str,
                       run_dir: str, names: DataFrame | None = None, target: Column | None = None,
-                      compression: str | None = "gzip", on_error: str = "raise") -> DataFrame:
+                      compression: str | None = "gzip", on_error: str = "raise",
+                      keep_staging: bool = False) -> DataFrame:
     """Stage ``rows`` (``keys..., data``; string keys) and publish one file per
     key.
 
@@ -108,7 +109,8 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
     over the keys applied to the staged folders, so the input is not read
     again just to learn which keys exist.  Returns one row per target:
     ``target``, the keys, ``n_lines`` and ``status`` (``ok``, ``missing``,
-    ``failed``).
+    ``failed``).  Once the status is written the staged copy, which this run
+    created, is removed unless ``keep_staging``.
     """
     stage_dir = f"{run_dir}/stage"
     stage_lines(rows, keys, stage_dir, compression)
@@ -125,7 +127,17 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
                       F.when(F.col("_copy") == "failed", "failed")
                       .when(F.col("n_lines") > 0, "ok").otherwise("missing").alias("status")))
     status.write.mode("errorifexists").parquet(f"{run_dir}/status")
-    return spark.read.parquet(f"{run_dir}/status")
+    result = spark.read.parquet(f"{run_dir}/status")
+    if keep_staging is False:
+        _remove_own_folder(spark, stage_dir)
+    return result
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (its staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def uri_path(spark: SparkSession, path: str) -> str:

@@ -84,8 +84,11 @@ def test_hot_target_is_staged_in_parts_and_delivered_whole(spark, tmp_path):
     status = run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(dest))
     assert {r.target: r.n_lines for r in status.collect()} == {
         "p/dt=20260304/s-big-user.tsv.gz": 3000, "p/dt=20260304/s-small-user.tsv.gz": 5}
-    stage_root = next((tmp_path / "stage").iterdir()) / "stage"
-    parts = staged_parts(spark, str(stage_root), ["customer_id", "day"])
+    assert not (next((tmp_path / "stage").iterdir()) / "stage").exists()
+    from partflow.plans.exports import requested_rows, stage_lines
+    rows, _ = requested_rows(lines, reqs)
+    stage_lines(rows, ["customer_id", "day"], str(tmp_path / "parts"))
+    parts = staged_parts(spark, str(tmp_path / "parts"), ["customer_id", "day"])
     assert parts.where("customer_id = 'big'").count() > 1
     with gzip.open(dest / "p/dt=20260304/s-big-user.tsv.gz", "rt", encoding="utf-8") as fh:
         content = fh.read().splitlines()
