@@ -128,3 +128,31 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.col("system").isNotNull().alias("has_system"), "attributes",
         *[_first_set(F.col("_raw_system"), name, t).alias(name)
           for name, t in SYSTEM_FIELDS.items()])
+
+
+def _file_day(path: Column) -> Column:
+    day = F.regexp_extract(path, r"(^|/)dt=(\d{4}-\d{2}-\d{2})/", 2)
+    return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+
+
+def read_segment_files(spark: SparkSession, root: str) -> DataFrame:
+    """Segment JSON-lines files below ``root``, parsed as by
+    :func:`parse_segment_lines`, with ``path`` (the file) and ``dt`` from the
+    file's ``dt=`` folder.  Blank lines give rows flagged ``blank``."""
+    from partflow.functions.paths import decode_file_uri
+    from partflow.sources.text import read_text_lines
+
+    lines = read_text_lines(spark, root).select(
+        decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    return parse_segment_lines(lines, path_col=None).withColumn("dt", _file_day(F.col("path")))
+
+
+def read_profile_files(spark: SparkSession, root: str) -> DataFrame:
+    """Profile JSON-lines files below ``root``, parsed as by
+    :func:`parse_profile_lines`, with ``path`` (the file)."""
+    from partflow.functions.paths import decode_file_uri
+    from partflow.sources.text import read_text_lines
+
+    lines = read_text_lines(spark, root).select(
+        decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    return parse_profile_lines(lines)

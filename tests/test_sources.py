@@ -82,3 +82,34 @@ def test_bind_to_schema_rejects_missing_columns(spark):
         bind_to_schema(df, SEGMENTS)
     full = spark.createDataFrame([("c", "u", [1, 2])], "customerId string, userId string, segments array<long>")
     assert bind_to_schema(full, SEGMENTS).first().segments == ["1", "2"]
+
+
+def test_segment_files_parse_like_the_line_table(spark, tmp_path):
+    from partflow.sources import read_segment_files
+    root = str(tmp_path / "feed")
+    by_file = {}
+    for line_id, path, line in SEGMENT_LINES:
+        by_file.setdefault(path, []).append(line)
+    for path, lines in by_file.items():
+        write(root, path, "\n".join(lines) + "\n")
+    got = sorted(((r.dt and str(r.dt), r.customer_id, r.user_id, tuple(r.segments or ()), r.blank)
+                  for r in read_segment_files(spark, root).where("is_object or blank").collect()),
+                 key=repr)
+    table = spark.createDataFrame(SEGMENT_LINES, "line_id long, path string, line string")
+    want = sorted(((r.dt and str(r.dt), r.customer_id, r.user_id, tuple(r.segments or ()), r.blank)
+                   for r in parse_segment_lines(table).where("is_object or blank").collect()),
+                  key=repr)
+    assert got == want
+
+
+def test_profile_files_and_the_literal_not_equal_null_query(spark, tmp_path):
+    from partflow.plans.profiles import (PROFILES_NOT_EQUAL_NULL_SQL, PROFILES_VIEW,
+                                         PROFILES_WITH_SYSTEM_SQL)
+    from partflow.sources import read_profile_files
+    write(str(tmp_path), "p/dt=2026-03-01/a.json",
+          '{"id":"a","system":[{"owner":"c1"}],"attributes":[1]}\n'
+          '{"id":"b","system":null}\n\n{"id":"c","system":[]}\n{"id":"d"\n')
+    profiles = read_profile_files(spark, str(tmp_path / "p")).where("is_object")
+    profiles.select("id", "system", "attributes").createOrReplaceTempView(PROFILES_VIEW)
+    assert sorted(r.id for r in spark.sql(PROFILES_WITH_SYSTEM_SQL).collect()) == ["a", "c"]
+    assert spark.sql(PROFILES_NOT_EQUAL_NULL_SQL).count() == 0
