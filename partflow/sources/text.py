@@ -29,3 +29,16 @@ def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
     return scan.select(
         folder_of_path(decode_file_uri(F.col("_metadata.file_path"))).alias("folder"),
         F.col("value").alias("line"))
+
+
+def read_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per file below ``root``: ``path`` (on-disk spelling), ``folder``
+    (its immediate parent) and ``n``.
+
+    Lines are counted per file inside each task first, so path decoding and
+    folder extraction run once per file rather than once per line."""
+    scan = spark.read.option("recursiveFileLookup", "true").text(root)
+    per_file = scan.groupBy(F.col("_metadata.file_path").alias("_uri")).agg(
+        F.count(F.lit(1)).alias("n"))
+    path = decode_file_uri(F.col("_uri"))
+    return per_file.select(path.alias("path"), folder_of_path(path).alias("folder"), "n")
