@@ -3,7 +3,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from partflow.plans.exports import (keyed_record_lines, run_direct_export, run_file_per_key,
                                     run_staged_export)

@@ -1,12 +1,10 @@
 """Physical plans: pruning, pushdown, shuffles and the absence of Python."""
 
-import datetime as dt
 import os
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from partflow.plans import segments
 from partflow.plans.exports import requested_rows, run_direct_export
