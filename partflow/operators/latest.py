@@ -58,8 +58,9 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return list(dict.fromkeys(self.keys + self.order + self.payload))
 
-    def _segments(self) -> list[tuple[int, str, str]]:
-        """Committed segments as (number, kind, path), oldest first."""
+    def _segments(self, committed_only: bool = True) -> list[tuple[int, str, str]]:
+        """Segments as (number, kind, path), oldest first; by default only
+        those whose write was committed."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -72,7 +73,8 @@ class KeyedTable:
             if not name.startswith("s=") or "-" not in name:
                 continue
             number, kind = name[2:].split("-", 1)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not committed_only or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append((int(number), kind, f"{self.root}/{name}"))
         return sorted(found)
 
@@ -95,7 +97,8 @@ class KeyedTable:
         return newest_per_key(union, self.keys, self.order, self.columns[len(self.keys):])
 
     def _write(self, df: DataFrame, kind: str) -> None:
-        segments = self._segments()
+        # numbers skip folders of failed writes too; those are never read
+        segments = self._segments(committed_only=False)
         number = segments[-1][0] + 1 if segments else 1
         writer = df.write.mode("errorifexists")
         if self.partition_by:

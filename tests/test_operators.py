@@ -132,3 +132,13 @@ def test_keyed_table_compaction_keeps_the_newest_rows(spark, tmp_path):
     assert {k: o for k, (o, _) in got.items()} == {k: o for k, (o, _) in want.items()}
     kinds = [kind for _, kind, _ in table._segments()]
     assert kinds.count("full") >= 2 and kinds[0] == "full"
+
+
+def test_keyed_table_ignores_an_uncommitted_segment(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"])
+    table.merge(spark.createDataFrame([("k", 1, "a")], "key string, o int, v string"))
+    # a folder left behind by a write that died before committing
+    (tmp_path / "t" / "s=000000002-delta").mkdir()
+    (tmp_path / "t" / "s=000000002-delta" / "part-0.parquet").write_bytes(b"partial")
+    table.merge(spark.createDataFrame([("k", 2, "b")], "key string, o int, v string"))
+    assert [(r.key, r.o, r.v) for r in table.read().collect()] == [("k", 2, "b")]
