@@ -62,3 +62,39 @@ SELECT owner, attribute, count(DISTINCT id)::BIGINT AS ids
 FROM (SELECT owner, id, unnest(attributes) AS attribute FROM prof WHERE id IS NOT NULL)
 WHERE attribute IS NOT NULL GROUP BY owner, attribute
 """
+
+#: each profile's system list as structs of the six element fields
+PROFILE_SYSTEMS = PROFILE_OBJECTS + """
+, prof_sys AS (
+    SELECT p.line_id, p.id, p.attributes,
+           CASE WHEN json_type(e.j, '$.system') = 'ARRAY' THEN
+               list_transform(e.elems, lambda x: {
+                   'confidence': TRY_CAST(x->>'$.confidence' AS DOUBLE),
+                   'created': TRY_CAST(x->>'$.created' AS BIGINT),
+                   'key': x->>'$.key', 'owner': x->>'$.owner',
+                   'value': x->>'$.value', 'version': x->>'$.version'})
+           END AS system
+    FROM prof p JOIN prof_elems e USING (line_id))
+"""
+
+PROFILE_SQL_SQL = PROFILE_SYSTEMS + """
+SELECT id, system, attributes FROM prof_sys WHERE system IS NOT NULL
+"""
+
+PROFILE_GROUPS_SQL = PROFILE_SYSTEMS + """
+SELECT system, coalesce(string_agg(id, ',' ORDER BY id), '') AS ids, count(*)::BIGINT AS n
+FROM prof_sys GROUP BY system
+"""
+
+OWNER_CUSTOMER_MISMATCH_SQL = PROFILE_OBJECTS + """
+, owned AS (SELECT DISTINCT owner, id FROM prof WHERE owner IS NOT NULL AND id IS NOT NULL),
+seg_users AS (
+    SELECT DISTINCT json_extract_string(line, '$.customerId') AS owner,
+                    json_extract_string(line, '$.userId') AS id
+    FROM (SELECT line FROM segment_lines
+          WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT', false)))
+SELECT o.owner, count(*)::BIGINT AS n_ids,
+       count_if(s.id IS NULL)::BIGINT AS n_unmatched
+FROM owned o LEFT JOIN seg_users s ON s.owner = o.owner AND s.id = o.id
+GROUP BY o.owner
+"""
