@@ -365,6 +365,23 @@ def daily_customer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("customer_id", "dt", "line_index", "data"))
 
 
+def split_by_key_safety(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows a per-key export writes, rows it refuses with a ``reason``):
+    ``unsafe_key`` when the key cannot name a file, else ``no_record`` when
+    there is no line to write."""
+    bad_key = unsafe_key(F.col("key"))
+    rejected = rows.where(bad_key | F.col("data").isNull()).withColumn(
+        "reason", F.when(bad_key, "unsafe_key").otherwise("no_record"))
+    return rows.where(~bad_key & F.col("data").isNotNull()), rejected
+
+
+def keyed_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed records the per-key export does not write, with the reason."""
+    records = read_table(spark, tables_dir, "keyed_records", "record_id", "key", "record")
+    _, rejected = split_by_key_safety(keyed_record_lines(records))
+    return rejected.select("record_id", "key", "reason")
+
+
 def run_file_per_key(spark: SparkSession, rows: DataFrame, dest_dir: str, staging_root: str,
                      name_format: str = "%s.txt") -> tuple[DataFrame, DataFrame]:
     """Write ``rows`` (``key, data``) as one plain text file per key,
@@ -373,10 +390,7 @@ def run_file_per_key(spark: SparkSession, rows: DataFrame, dest_dir: str, stagin
     Returns (status per file, rows not written with a reason).  Every
     written line lands exactly once in exactly one file."""
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    bad_key = unsafe_key(F.col("key"))
-    rejected = rows.where(bad_key | F.col("data").isNull()).withColumn(
-        "reason", F.when(bad_key, "unsafe_key").otherwise("no_record"))
-    good = rows.where(~bad_key & F.col("data").isNotNull())
+    good, rejected = split_by_key_safety(rows)
     status = stage_and_publish(spark, good, ["key"], dest_dir, run_dir,
                                target=F.format_string(name_format, F.col("key")),
                                compression=None)

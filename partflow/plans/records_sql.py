@@ -27,3 +27,12 @@ FROM keyed_records
 WHERE record IS NOT NULL AND record.sids IS NOT NULL AND key IS NOT NULL
   AND key NOT IN ('', '.', '..') AND NOT contains(key, '/')
 """
+
+KEYED_RECORD_REJECTS_SQL = """
+SELECT record_id, key, CASE
+    WHEN key IS NULL OR key IN ('', '.', '..') OR contains(key, '/') THEN 'unsafe_key'
+    ELSE 'no_record' END AS reason
+FROM keyed_records
+WHERE key IS NULL OR key IN ('', '.', '..') OR contains(key, '/')
+   OR record IS NULL OR record.sids IS NULL
+"""
