@@ -27,7 +27,7 @@ from partflow.operators.basic import writer_parallelism
 from partflow.plans.segments import segment_objects
 from partflow.session import new_run_dir
 from partflow.sinks.files import publish_files, write_partitioned_text
-from partflow.sources.files import list_staged_files
+from partflow.sources.files import has_subfolder, list_staged_files
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
 
@@ -92,6 +92,8 @@ def staged_parts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFr
 
 def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFrame:
     """Lines per key in a staging folder, read back from the staged files."""
+    if not has_subfolder(spark, stage_dir):
+        return spark.createDataFrame([], ", ".join([f"`{k}` string" for k in keys] + ["n_lines bigint"]))
     schema = ", ".join(["value string"] + [f"`{k}` string" for k in keys])
     staged = spark.read.schema(schema).text(stage_dir)
     return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
@@ -161,6 +163,8 @@ def read_delivered_lines(spark: SparkSession, dest_root: str) -> DataFrame:
     into one task are read one after another, so a row's position in its file
     is its row id minus the file's first row id; only one number per file is
     aggregated, never a file's lines."""
+    if not has_subfolder(spark, dest_root, files_count=True):
+        return spark.createDataFrame([], "target string, line_index bigint, data string")
     root = uri_path(spark, dest_root)
     lines = spark.read.option("recursiveFileLookup", "true").text(dest_root).select(
         _without_scheme(F.col("_metadata.file_path")).alias("_file"), F.col("value").alias("data"),

@@ -130,3 +130,14 @@ def test_direct_export_one_object_per_customer(spark, tmp_path):
     cid1 = (tmp_path / "objects" / "cid1.tsv").read_text()
     assert cid1.endswith("\n") and sorted(cid1.splitlines()) == sorted(
         ["zz\t2,1", "AA\t300,null", "aa\t", "null\t5", "aa\t", "next\t9"])
+
+
+def test_export_with_nothing_to_deliver_reports_missing(spark, tmp_path):
+    from partflow.plans.exports import read_delivered_lines
+    lines = spark.createDataFrame(LINES, "path string, line string")
+    reqs = requests(spark, [(1, "nobody", dt.date(2026, 3, 4), "s", "p"),
+                            (2, "cid1", dt.date(2026, 1, 1), "s", "p")])
+    status = run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(tmp_path / "dest"))
+    assert sorted((r.customer_id, r.n_lines, r.status) for r in status.collect()) == [
+        ("cid1", 0, "missing"), ("nobody", 0, "missing")]
+    assert read_delivered_lines(spark, str(tmp_path / "dest")).count() == 0
