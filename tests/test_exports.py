@@ -141,3 +141,19 @@ def test_export_with_nothing_to_deliver_reports_missing(spark, tmp_path):
     assert sorted((r.customer_id, r.n_lines, r.status) for r in status.collect()) == [
         ("cid1", 0, "missing"), ("nobody", 0, "missing")]
     assert read_delivered_lines(spark, str(tmp_path / "dest")).count() == 0
+
+
+def test_staged_file_manifest_counts_the_requested_lines(spark, data_root):
+    import duckdb
+
+    from partflow.plans.exports import staged_file_manifest
+    from partflow.plans.exports_sql import STAGED_EXPORT_STATUS_SQL
+    tables = os.path.join(data_root, "sf0.001")
+    got = {(r.customer_id, str(r.export_date)): (r.n_lines, r.n_files, r.bytes)
+           for r in staged_file_manifest(spark, tables).collect()}
+    con = duckdb.connect()
+    for t in ["segment_lines", "export_requests"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    want = {(c, str(d)): n for _, c, d, n, _ in con.execute(STAGED_EXPORT_STATUS_SQL).fetchall() if n > 0}
+    assert {k: v[0] for k, v in got.items()} == want
+    assert all(files >= 1 and size > 0 for _, files, size in got.values())
