@@ -142,3 +142,10 @@ def test_keyed_table_ignores_an_uncommitted_segment(spark, tmp_path):
     (tmp_path / "t" / "s=000000002-delta" / "part-0.parquet").write_bytes(b"partial")
     table.merge(spark.createDataFrame([("k", 2, "b")], "key string, o int, v string"))
     assert [(r.key, r.o, r.v) for r in table.read().collect()] == [("k", 2, "b")]
+
+
+def test_filters_on_substrings_and_presence(spark):
+    from partflow.operators.basic import filter_contains, filter_not_null
+    df = spark.createDataFrame([("a.b", [1]), ("ab", None), ("A.B", [])], "t string, s array<int>")
+    assert [r.t for r in filter_contains(df, "t", "a.").collect()] == ["a.b"]
+    assert sorted(r.t for r in filter_not_null(df, "s").collect()) == ["A.B", "a.b"]

@@ -113,3 +113,17 @@ def test_profile_files_and_the_literal_not_equal_null_query(spark, tmp_path):
     profiles.select("id", "system", "attributes").createOrReplaceTempView(PROFILES_VIEW)
     assert sorted(r.id for r in spark.sql(PROFILES_WITH_SYSTEM_SQL).collect()) == ["a", "c"]
     assert spark.sql(PROFILES_NOT_EQUAL_NULL_SQL).count() == 0
+
+
+def test_read_json_infers_merged_element_shapes(spark, tmp_path):
+    from partflow.sources import read_json
+    # invented profiles: each system element sets one field
+    write(str(tmp_path), "p/a.json",
+          '{"id":"u1","system":[{"version":"1.1"},{"confidence":1.0},{"created":1700000000000},'
+          '{"owner":"c1"}],"attributes":[100,200]}\n   \n'
+          '{"id":"u2","system":[{"key":"owner","value":"c2"}]}\n')
+    df = read_json(spark, str(tmp_path / "p"))
+    element = df.schema["system"].dataType.elementType
+    assert sorted(f.name for f in element.fields) == [
+        "confidence", "created", "key", "owner", "value", "version"]
+    assert df.count() == 2
