@@ -157,3 +157,15 @@ def test_staged_file_manifest_counts_the_requested_lines(spark, data_root):
     want = {(c, str(d)): n for _, c, d, n, _ in con.execute(STAGED_EXPORT_STATUS_SQL).fetchall() if n > 0}
     assert {k: v[0] for k, v in got.items()} == want
     assert all(files >= 1 and size > 0 for _, files, size in got.values())
+
+
+def test_failed_copy_with_warn_reports_failed_and_continues(spark, tmp_path):
+    lines = spark.createDataFrame(LINES, "path string, line string")
+    reqs = requests(spark, [(1, "cid1", dt.date(2026, 3, 4), "1", "p"),
+                            (1, "cid9", dt.date(2026, 3, 4), "1", "p")])
+    blocker = tmp_path / "dest"
+    blocker.write_text("a file where the destination folder should be")
+    status = run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(blocker),
+                               on_error="warn")
+    assert sorted((r.customer_id, r.status) for r in status.collect()) == [
+        ("cid1", "failed"), ("cid9", "missing")]
