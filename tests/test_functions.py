@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -64,3 +66,16 @@ def test_export_target_strips_trailing_slashes(spark):
     df = df.withColumn("d", F.to_date(F.lit("2026-03-04")))
     got = df.select(export_target("prefix", "d", "stamp", "c")).first()[0]
     assert got == "exports/daily/dt=20260304/20260305111609-cid10-user.tsv.gz"
+
+
+def python_partition_value(name):
+    pieces = name.split("=")
+    value = pieces[1] if len(pieces) > 1 else None
+    return value or None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="ab=é +,", max_size=8), min_size=1, max_size=200))
+def test_partition_value_matches_the_rule_on_any_name(spark, names):
+    got = values(spark, [(n,) for n in names], "f string", partition_value("f"))
+    assert got == [python_partition_value(n) for n in names]
