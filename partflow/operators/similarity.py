@@ -33,26 +33,32 @@ def similar_pairs(signatures: DataFrame, groups: Sequence[str], item: str, bands
                   threshold: float = 0.5,
                   sort_key: Callable[[Column], Column] | None = None) -> DataFrame:
     """Pairs of items of one group whose estimated Jaccard index is at least
-    ``threshold``: ``groups..., item_a, item_b, jaccard``."""
+    ``threshold``: ``groups..., item_a, item_b, jaccard``.
+
+    Band rows carry only (group, band, bucket, item); signatures are joined
+    back once per distinct candidate pair.  Both joins grow with the data, so
+    they are planned as sort-merge joins rather than left to a size estimate
+    that cannot see the band explode."""
     groups = list(groups)
     width = F.size("sig")
     rows_per_band = F.floor(width / F.lit(bands)).cast("int")
     buckets = signatures.select(
-        *groups, item, "sig",
+        *groups, item,
         F.posexplode(F.transform(
             F.sequence(F.lit(0), F.lit(bands - 1)),
             lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))
         ).alias("_band", "_bucket"))
     order = sort_key or (lambda c: c)
-    left = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_a"),
-                          F.col("sig").alias("sig_a"))
-    right = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_b"),
-                           F.col("sig").alias("sig_b"))
-    joined = left.join(right, on=groups + ["_band", "_bucket"]).where(
-        order(F.col("item_a")) < order(F.col("item_b")))
-    candidates = joined.select(*groups, "item_a", "item_b", "sig_a", "sig_b").dropDuplicates(
-        groups + ["item_a", "item_b"])
+    left = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_a"))
+    right = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_b"))
+    candidates = (left.hint("merge").join(right, on=groups + ["_band", "_bucket"])
+                  .where(order(F.col("item_a")) < order(F.col("item_b")))
+                  .select(*groups, "item_a", "item_b").distinct())
+    sig_a = signatures.select(*groups, F.col(item).alias("item_a"), F.col("sig").alias("sig_a"))
+    sig_b = signatures.select(*groups, F.col(item).alias("item_b"), F.col("sig").alias("sig_b"))
+    verified = (candidates.join(sig_a.hint("merge"), on=groups + ["item_a"])
+                .join(sig_b.hint("merge"), on=groups + ["item_b"]))
     same = F.size(F.filter(F.arrays_zip("sig_a", "sig_b"), lambda z: z["sig_a"] == z["sig_b"]))
     estimate = same / F.size("sig_a")
-    return (candidates.select(*groups, "item_a", "item_b", estimate.alias("jaccard"))
+    return (verified.select(*groups, "item_a", "item_b", estimate.alias("jaccard"))
             .where(F.col("jaccard") >= threshold))

@@ -159,13 +159,20 @@ def segment_pair_overlap(spark: SparkSession, tables_dir: str, min_users: int =
 
 
 def segment_similarity_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
-                              num_hashes: int = 64, bands: int = 16) -> DataFrame:
+                              num_hashes: int = 64, bands: int = 16,
+                              min_users: int = 20) -> DataFrame:
     """Pairs of segments of one customer whose audiences are near-duplicates:
-    estimated Jaccard index of their user sets at least ``threshold``.
+    estimated Jaccard index of their user sets at least ``threshold``, among
+    segments with at least ``min_users`` distinct users (tiny segments match
+    each other by chance and say nothing about duplication).
 
     Signatures are MinHash minimums (fixed size per segment); candidates come
     from LSH bands, so no user's segment list is ever expanded into pairs."""
-    m = memberships(segment_objects(spark, tables_dir))
+    m = memberships(segment_objects(spark, tables_dir)).select(
+        "customer_id", "segment", "user_id").distinct()
+    sized = (m.groupBy("customer_id", "segment").agg(F.count(F.lit(1)).alias("_users"))
+             .where(F.col("_users") >= min_users).select("customer_id", "segment"))
+    m = m.join(sized, on=["customer_id", "segment"], how="left_semi")
     sigs = minhash_signatures(m, ["customer_id"], "segment", "user_id", num_hashes)
     pairs = similar_pairs(sigs, ["customer_id"], "segment", bands=bands, threshold=threshold,
                           sort_key=segment_order)
