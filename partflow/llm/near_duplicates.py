@@ -7,8 +7,8 @@ in a register with their probability Jaccard similarity as chance.  A shingle st
 arrival is later than all registers, so most stop after a few.
 
 Texts that agree in a whole band of registers meet in a bucket.  Each is compared with the bucket's
-first text, those that differ from it with the first among themselves, and so on, so no
-group ever forms all of its pairs.  A pair is linked if the Jaccard similarity of its shingle sets,
+first text.  Those that differ from it are dealt anew by one more band and compared with the first
+among themselves, until no two are left together, so no group ever forms all of its pairs.  A pair is linked if the Jaccard similarity of its shingle sets,
 counted exactly, reaches the threshold; linked texts form classes.  Texts with equal words are
 one text throughout.
 """
@@ -29,8 +29,11 @@ from partflow.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 6
-REGISTERS = BANDS * BAND_ROWS
+REGISTERS = 192
+#: Every band is its own choice of registers.  Texts at the threshold miss all bands with a chance of 0.2 %, and
+#: texts that share half of their shingles meet in one of 2,000 bands.
+BANDS, BAND_ROWS = 72, 11
+BAND_REGISTERS = np.array([np.random.default_rng(i).choice(REGISTERS, BAND_ROWS, replace=False) for i in range(BANDS)])
 CHUNK_BYTES = 1 << 20
 
 
@@ -76,10 +79,10 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in split_words(batch["text"], CHUNK_BYTES):
             n = len(words.counts)
             shingle, of = shingles(words)
-            bands = signatures(shingle, of, n).reshape(n, BANDS, BAND_ROWS)
+            registers = signatures(shingle, of, n)
             keys = np.zeros((n, BANDS), dtype=np.uint64)
             for i in range(BAND_ROWS):
-                keys = mix64(keys * np.uint64(3) + bands[:, :, i] + np.uint64(i + 1))
+                keys = mix64(keys * np.uint64(3) + registers[:, BAND_REGISTERS[:, i]] + np.uint64(i + 1))
             place = np.arange(len(words.starts), dtype=np.uint64) - np.repeat(words.bounds[:-1], words.counts).astype(np.uint64)
             text, hashes = words.text_of_word(), words.hashes()
             whole = [np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.uint64)]
@@ -153,7 +156,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     candidates = open_rows.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(docs.mapInArrow(_shingle_sets, "doc_id long, shingles binary").join(candidates, "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]), "shingles")
-    links = None
+    links, turn = None, 0
     while True:
         pairs = saved(open_rows.where("first < id").select("first", "id").distinct(), "pairs")
         if pairs.isEmpty():
@@ -163,8 +166,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         alike = saved(pairs.join(other, "id").join(one, "first").withColumn("similarity", jaccard("left", "right"))
                       .where(F.col("similarity") >= similarity).select("first", "id"), "alike")
         links = alike if links is None else links.unionByName(alike)
-        # what differs from the first text of its bucket goes on among itself
-        rest = open_rows.where("first < id").join(alike, ["first", "id"], "left_anti").select("band", "key", "id")
+        # what differs from the first text of its bucket goes on among itself, by one more band
+        turn += 1
+        rest = (open_rows.where("first < id").join(alike, ["first", "id"], "left_anti").select("band", "key", "id")
+                .join(texts.select("id", "keys"), "id")
+                .select("id", "band", F.xxhash64("key", F.get("keys", (F.col("band") + turn) % BANDS)).alias("key")))
         again = rest.groupBy("band", "key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
         open_rows = saved(rest.join(again, ["band", "key"]), "buckets")
     of_text = texts.select("a", "b", "id")
