@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partflow.llm.repeats import run_hashes
 from partflow.llm.storage import saved
@@ -108,7 +109,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array([data[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary())], ["doc_id", "shingles"])
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two shingle sets."""
     out = []

@@ -1,0 +1,151 @@
+"""The corpus operators against brute force, round trips and held-out accuracy, with odd rows."""
+
+import hashlib
+import re
+
+import numpy as np
+import pytest
+
+from partflow.llm import (bpe, mixture, near_duplicates, neighbours, pseudonyms, quality, repeats, site_lines,
+                          sketches, url_rules)
+
+WORDS = [f"w{i}" for i in range(400)]
+
+
+def text(seed, n):
+    return " ".join(np.random.default_rng(seed).choice(WORDS, n))
+
+
+# made up for the tests: null, empty and blank texts, copies, a long text and a periodic one
+TEXTS = [None, "", " \n\t ", text(1, 60), text(1, 60), text(2, 40) + "\n" + text(1, 30), text(3, 5000), "x " * 50,
+         "mail jo.doe7@example.com now", "one"]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    rows = [(i, t, "s" if i % 3 else None, "clash") for i, t in enumerate(TEXTS)]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, block string")
+
+
+def words(t):
+    return re.findall(r"[^\x20\x09-\x0D]+", t or "")
+
+
+def test_repeated_passages_match_brute_force(spark, docs):
+    seen, want = set(), {}
+    for i, t in enumerate(TEXTS):
+        own = words(t)
+        drop = [False] * len(own)
+        for s in range(len(own) - 19):
+            run = tuple(own[s:s + 20])
+            if run in seen:
+                drop[s:s + 20] = [True] * 20
+            seen.add(run)
+        want[i] = (len(own), sum(drop), " ".join(w for w, d in zip(own, drop) if not d))
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in repeats.remove_repeats(docs, block_bytes=9000).collect()}
+    assert got == want
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_neighbours_match_brute_force(spark):
+    vectors = np.random.default_rng(3).standard_normal((300, 8)).round(3)
+    vectors[50:90] = vectors[7]  # equal vectors
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (920, [0.0] * 8), (940, [float("nan")] * 8), (960, [None] * 8)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    want = {q: [i for _, i in sorted((-round(float(vectors[q] @ vectors[i]), 9), i) for i in range(300) if i != q)[:5]]
+            for q in range(0, 300, 20)}
+    assert got == want
+
+
+def test_pseudonyms_keep_format_and_link(spark):
+    # invented personal data
+    values = ["4111 1111 1111 1111", "+1 (212) 555-0147", "10.20.30.40", "2024-02-29", "078-05-1120", "jo.doe7@example.com"]
+    invalid = ["4111 1111 1111 1112", "10.20.30.400", "2024-02-30"]
+    frame = spark.createDataFrame([(1, " ; ".join(values)), (2, "x " + values[0]), (3, " ; ".join(invalid)), (4, None), (5, "")],
+                                  "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.with_pseudonyms(frame, "key").collect()}
+    new = got[1].text.split(" ; ")
+    shape = lambda v: re.sub("[a-z]", "a", re.sub("[0-9]", "9", v))
+    assert got[1].n_replaced == 6 and all(a != b for a, b in zip(new, values))
+    assert [shape(v) for i, v in enumerate(new) if i != 2] == [shape(v) for i, v in enumerate(values) if i != 2]
+    assert got[2].text == "x " + new[0]
+    assert got[3].text == " ; ".join(invalid) and got[3].n_replaced == 0
+    assert got[4].text is None and got[5].text == ""
+
+
+def test_sketches_compare_with_edited_text(spark, docs):
+    got = {r.doc_id: r for r in sketches.compare_with_edits(docs, group_bytes=9000).collect()}
+    assert len(got) == len(TEXTS)
+    for i, t in enumerate(TEXTS):
+        t, other = t or "", TEXTS[i - 1] or ""
+        cut = len(t) // 3
+        assert got[i].edited_sha256 == hashlib.sha256((t[:len(t) - cut] + other[:cut]).encode()).hexdigest()
+    assert got[3].fingerprint == got[4].fingerprint and got[4].near_next == 1.0
+    assert got[6].near_edited > 0.5 > got[6].near_next
+
+
+def test_near_duplicates_form_classes(spark):
+    base = text(9, 300).split()
+    near = base.copy()
+    near[100] = "other"
+    half = base[:150] + text(10, 150).split()
+    rows = [(i, " ".join(w)) for i, w in enumerate([base, near, half, base])] + [(4, None), (5, ""), (6, "one"), (7, "two")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4, 6: 6, 7: 7}
+
+
+def test_quality_on_held_out_texts(spark):
+    rows = [(i, text(i, 40) if i % 2 else text(i, 40).replace(" ", "!! "), i % 2) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.train_quality(frame.where("doc_id < 300"))
+    got = quality.with_quality(frame.where("doc_id >= 300"), model).collect()
+    assert sum((r.score >= 0.5) == (r.label == 1) for r in got) >= 95
+    assert 0 <= quality.with_quality(spark.createDataFrame([(None,)], "text string"), model).first().score <= 1
+
+
+def test_mixture_meets_targets(spark):
+    rows = [(i, ("a", "b", None)[i % 3], 10 * (i % 7)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = mixture.mixture(frame, block_words=64).groupBy("doc_id", "source", "size", "target").agg({"n_words": "sum"}).collect()
+    for source in ("a", "b", None):
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r["sum(n_words)"] for r in own) - own[0].target) <= 1
+    assert len(got) == 300 and all(r["sum(n_words)"] <= 2 * r["size"] for r in got)
+
+
+def test_bpe_matches_tiktoken_and_round_trips():
+    tiktoken = pytest.importorskip("tiktoken")
+    with open(bpe.default_rank_file(), "rb") as file:
+        codec = bpe.TextCodec(file.read())
+    exact = tiktoken.Encoding("test", pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
+                              mergeable_ranks=codec.words.ids, special_tokens={})
+    odd = ["", " ", "a  b ", "x\n\n y", "it's  they'll\t\tgo ", "日本 語 ", "🎉 🎉🎉", "a\x1c b", "<|endoftext|>", text(5, 300)]
+    for t, (ids, decoded) in zip(odd, codec.encode(odd)):
+        assert ids == ",".join(map(str, exact.encode_ordinary(t))) and decoded == t
+
+
+def test_boilerplate_lines_go_and_others_stay(spark):
+    rows = [(i, f"own line {i}\nmenu", "s") for i in range(100)] + [(100, None, "s"), (101, "menu", "t"), (102, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(frame).collect()}
+    assert got == {i: f"own line {i}" for i in range(100)} | {100: None, 101: "menu", 102: ""}
+
+
+def test_url_rules_match_brute_force(spark):
+    urls = [None, "", "no-scheme.com/en/", "http://com", "http://com/", "https://WWW.Example.com/en/x?q", "http://example.com/en/",
+            "http://a.example.com/en/1#t", "http://a.net/es/", "http://a.net/e", "http://xcom/en/", "http://b.com/en/", "http://b.com/en/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def judge(url):
+        _, mark, rest = (url or "").partition("://")
+        host, path = re.match(r"([^/?#]*)([^?#]*)", rest if mark else "").groups()
+        host = host.lower()
+        fits = [r for r in url_rules.SITE_RULES if ("." + host).endswith("." + r.host) and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        return (host, path, best.host + best.path, best.verdict) if best else (host, path, None, "allow")
+    got = {r.page_id: tuple(r)[1:] for r in url_rules.url_verdicts(frame, url_rules.SITE_RULES, spread=3).collect()}
+    assert got == {i: judge(u) for i, u in enumerate(urls)}
