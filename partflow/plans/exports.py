@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from partflow.functions.lines import export_target, segment_line
 from partflow.functions.paths import decode_file_uri, dt_of_path
 from partflow.operators.basic import writer_parallelism
-from partflow.plans.segments import segment_objects
 from partflow.session import new_run_dir
 from partflow.sinks.files import publish_files, write_partitioned_text
 from partflow.sources.files import has_subfolder, list_staged_files
@@ -38,6 +37,18 @@ def unsafe_key(key: Column) -> Column:
     return (key.isNull() | key.isin("", ".", "..") | key.contains("/"))
 
 
+def file_key(customer_id: Column) -> Column:
+    """The customer id as it stands in file names.  Ids that cannot name a file, or that readers
+    would skip (a leading ``_`` or ``.``), become ``%`` and the hex digits of their UTF-8 bytes."""
+    coded = unsafe_key(customer_id) | customer_id.rlike("^[%_.]")
+    return F.when(coded, F.concat(F.lit("%"), F.hex(F.encode(customer_id, "UTF-8")))).otherwise(customer_id)
+
+
+def customer_of_file_key(key: Column) -> Column:
+    """The customer id that ``file_key`` gave this name to."""
+    return F.when(key.startswith("%"), F.decode(F.unhex(F.substring(key, 2, 1 << 30)), "UTF-8")).otherwise(key)
+
+
 # --- building blocks ---------------------------------------------------------------
 
 def exportable_lines(lines: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) ->
     if not has_subfolder(spark, stage_dir):
         return spark.createDataFrame([], ", ".join([f"`{k}` string" for k in keys] + ["n_lines bigint"]))
     schema = ", ".join(["value string"] + [f"`{k}` string" for k in keys])
-    staged = spark.read.schema(schema).text(stage_dir)
+    staged = spark.read.schema(schema).option("lineSep", "\n").text(stage_dir)
     return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -166,7 +177,7 @@ def read_delivered_lines(spark: SparkSession, dest_root: str) -> DataFrame:
     if not has_subfolder(spark, dest_root, files_count=True):
         return spark.createDataFrame([], "target string, line_index bigint, data string")
     root = uri_path(spark, dest_root)
-    lines = spark.read.option("recursiveFileLookup", "true").text(dest_root).select(
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(dest_root).select(
         _without_scheme(F.col("_metadata.file_path")).alias("_file"), F.col("value").alias("data"),
         F.monotonically_increasing_id().alias("_row"))
     first = lines.groupBy("_file").agg(F.min("_row").alias("_first"))
@@ -257,11 +268,10 @@ def staged_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- request checks ---------------------------------------------------------------------
 
-def _daily_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exportable objects per (customer, day), reduced before any join."""
-    objects = segment_objects(spark, tables_dir).where(
-        F.col("customer_id").isNotNull() & F.col("segments").isNotNull())
-    return objects.groupBy("customer_id", F.col("dt").alias("export_date")).agg(
+def _daily_line_counts(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Exportable objects per (customer, day) on the requested days; other days aren't parsed."""
+    lines = lines_of_days(read_table(spark, tables_dir, "segment_lines", "path", "line"), requests)
+    return exportable_lines(lines).groupBy("customer_id", F.col("dt").alias("export_date")).agg(
         F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -272,7 +282,7 @@ def export_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
                           "export_date").distinct()
     known = read_table(spark, tables_dir, "accounts", "customer_id").distinct() \
         .withColumn("_known", F.lit(True))
-    data = _daily_line_counts(spark, tables_dir)
+    data = _daily_line_counts(spark, tables_dir, requests)
     checked = (requests.join(known, on="customer_id", how="left")
                .join(data, on=["customer_id", "export_date"], how="left"))
     status = (F.when(F.col("customer_id").isNull(), "null_customer")
@@ -300,7 +310,7 @@ def export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = requests.groupBy("run_id").agg(F.min("export_date").alias("export_date"))
     asked = requests.where(F.col("customer_id").isNotNull()).select(
         "run_id", "customer_id", "export_date").distinct()
-    data = _daily_line_counts(spark, tables_dir)
+    data = _daily_line_counts(spark, tables_dir, requests)
     per_run = (asked.join(data, on=["customer_id", "export_date"], how="left")
                .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_customers"),
                                       F.count("n_lines").alias("n_delivered"),
@@ -320,13 +330,14 @@ def run_direct_export(spark: SparkSession, lines: DataFrame, dest_prefix: str,
     newline-delimited object ``<dest_prefix>/<customer><suffix>``.
 
     Lines are never buffered per customer: they stream through Spark's file
-    writer and are then copied.  Customers whose id cannot name a file are
-    not written.  Returns the status per object."""
+    writer and are then copied.  See :func:`file_key` for ids that cannot name a
+    file.  Returns the status per object."""
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    rows = exportable_lines(lines).where(~unsafe_key(F.col("customer_id")))
-    return stage_and_publish(spark, rows, ["customer_id"], dest_prefix, run_dir,
-                             target=F.format_string(name_format, F.col("customer_id")),
-                             compression=None)
+    rows = exportable_lines(lines).withColumn("customer_id", file_key(F.col("customer_id")))
+    status = stage_and_publish(spark, rows, ["customer_id"], dest_prefix, run_dir,
+                               target=F.format_string(name_format, F.col("customer_id")),
+                               compression=None)
+    return status.withColumn("customer_id", customer_of_file_key(F.col("customer_id")))
 
 
 def direct_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,14 +358,15 @@ def run_daily_export(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     active = accounts.where(F.col("status") == "active").select("customer_id")
     rows = (exportable_lines(lines).join(active, on="customer_id", how="left_semi")
-            .where(~unsafe_key(F.col("customer_id")) & F.col("dt").isNotNull())
+            .where(F.col("dt").isNotNull())
+            .withColumn("customer_id", file_key(F.col("customer_id")))
             .withColumn("day", F.date_format("dt", "yyyy-MM-dd")))
     target = F.concat(F.lit("dt="), F.regexp_replace("day", "-", ""), F.lit("/"),
                       F.col("customer_id"), F.lit("-user.tsv.gz"))
     status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
                                target=target)
-    return status.select("target", "customer_id", F.to_date("day").alias("dt"), "n_lines",
-                         "status")
+    return status.select("target", customer_of_file_key(F.col("customer_id")).alias("customer_id"),
+                         F.to_date("day").alias("dt"), "n_lines", "status")
 
 
 def daily_customer_export(spark: SparkSession, tables_dir: str) -> DataFrame:

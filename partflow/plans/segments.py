@@ -159,25 +159,39 @@ def segment_pair_overlap(spark: SparkSession, tables_dir: str, min_users: int =
 
 
 def segment_similarity_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
-                              num_hashes: int = 64, bands: int = 16,
-                              min_users: int = 20) -> DataFrame:
-    """Pairs of segments of one customer whose audiences are near-duplicates:
-    estimated Jaccard index of their user sets at least ``threshold``, among
-    segments with at least ``min_users`` distinct users (tiny segments match
-    each other by chance and say nothing about duplication).
-
-    Signatures are MinHash minimums (fixed size per segment); candidates come
-    from LSH bands, so no user's segment list is ever expanded into pairs."""
+                              num_hashes: int = 126, bands: int = 42) -> DataFrame:
+    """Pairs of segments of one customer whose audiences are near-duplicates: Jaccard
+    index of their user sets at least ``threshold``.
+
+    Segments with equal user sets form a group.  Each is returned next to the group's smallest
+    segment with index 1, and only those smallest segments are compared with others, so equal
+    sets don't multiply into all pairs.  LSH bands of three MinHash minimums find
+    candidates (99.6 % of the pairs at an index of 0.5); their index is then counted exactly."""
     m = memberships(segment_objects(spark, tables_dir)).select(
         "customer_id", "segment", "user_id").distinct()
-    sized = (m.groupBy("customer_id", "segment").agg(F.count(F.lit(1)).alias("_users"))
-             .where(F.col("_users") >= min_users).select("customer_id", "segment"))
-    m = m.join(sized, on=["customer_id", "segment"], how="left_semi")
-    sigs = minhash_signatures(m, ["customer_id"], "segment", "user_id", num_hashes)
-    pairs = similar_pairs(sigs, ["customer_id"], "segment", bands=bands, threshold=threshold,
-                          sort_key=segment_order)
-    return pairs.select("customer_id", F.col("item_a").alias("segment_a"),
-                        F.col("item_b").alias("segment_b"), "jaccard")
+    sets = m.groupBy("customer_id", "segment").agg(
+        F.count("user_id").alias("users"), F.bit_xor(F.xxhash64("user_id")).alias("_a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "user_id")).alias("_b"))
+    groups = sets.groupBy("customer_id", "users", "_a", "_b").agg(
+        F.min_by("segment", segment_order(F.col("segment"))).alias("first"),
+        F.collect_list("segment").alias("equal"))
+    equal = (groups.select("customer_id", F.col("first").alias("segment_a"), F.explode("equal").alias("segment_b"))
+             .where("segment_a <> segment_b").withColumn("jaccard", F.lit(1.0)))
+    firsts = groups.select("customer_id", F.col("first").alias("segment"), "users")
+    users = m.join(firsts.drop("users"), ["customer_id", "segment"], "left_semi")
+    found = similar_pairs(minhash_signatures(users, ["customer_id"], "segment", "user_id", num_hashes),
+                          ["customer_id"], "segment", bands=bands, threshold=0.0, sort_key=segment_order)
+    of_a = users.select("customer_id", F.col("segment").alias("item_a"), "user_id")
+    of_b = users.select("customer_id", F.col("segment").alias("item_b"), "user_id")
+    shared = (found.select("customer_id", "item_a", "item_b").join(of_a, ["customer_id", "item_a"])
+              .join(of_b, ["customer_id", "item_b", "user_id"])
+              .groupBy("customer_id", "item_a", "item_b").agg(F.count("*").alias("shared")))
+    sizes_a = firsts.select("customer_id", F.col("segment").alias("item_a"), F.col("users").alias("users_a"))
+    sizes_b = firsts.select("customer_id", F.col("segment").alias("item_b"), F.col("users").alias("users_b"))
+    index = F.col("shared") / (F.col("users_a") + F.col("users_b") - F.col("shared"))
+    return (shared.join(sizes_a, ["customer_id", "item_a"]).join(sizes_b, ["customer_id", "item_b"])
+            .select("customer_id", F.col("item_a").alias("segment_a"), F.col("item_b").alias("segment_b"), index.alias("jaccard"))
+            .where(F.col("jaccard") >= threshold).unionByName(equal))
 
 
 def customer_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

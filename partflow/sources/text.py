@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from partflow.functions.paths import decode_file_uri, folder_of_path
 
 
+#: Only a line feed ends a line; a carriage return belongs to the text.
+LINE_END = "\n"
+
+
+def _line_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", LINE_END)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (column ``value``), empty lines and an unterminated
     last line included.  Files below ``path`` are read however deep."""
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+    return _line_reader(spark).text(path)
 
 
 def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +33,7 @@ def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
     ``.crc``) are skipped.  The tag comes from each row's file metadata, so the
     scan stays a plain, splittable text scan.
     """
-    scan = spark.read.option("recursiveFileLookup", "true").text(root)
+    scan = _line_reader(spark).text(root)
     return scan.select(
         folder_of_path(decode_file_uri(F.col("_metadata.file_path"))).alias("folder"),
         F.col("value").alias("line"))
@@ -37,7 +45,7 @@ def read_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
     Lines are counted per file inside each task first, so path decoding and
     folder extraction run once per file rather than once per line."""
-    scan = spark.read.option("recursiveFileLookup", "true").text(root)
+    scan = _line_reader(spark).text(root)
     per_file = scan.groupBy(F.col("_metadata.file_path").alias("_uri")).agg(
         F.count(F.lit(1)).alias("n"))
     path = decode_file_uri(F.col("_uri"))

@@ -169,3 +169,13 @@ def test_failed_copy_with_warn_reports_failed_and_continues(spark, tmp_path):
                                on_error="warn")
     assert sorted((r.customer_id, r.status) for r in status.collect()) == [
         ("cid1", "failed"), ("cid9", "missing")]
+
+
+def test_every_customer_id_is_exported(spark, tmp_path):
+    ids = ["", "..", "a/b", "_x", ".y", "%41", "plain"]  # made up for the test
+    lines = spark.createDataFrame([("dt=2026-03-04/f.json", '{"customerId":"%s","userId":"u","segments":[1]}' % i)
+                                   for i in ids], "path string, line string")
+    status = run_direct_export(spark, lines, str(tmp_path / "objects"), str(tmp_path / "stage"))
+    assert sorted(r.customer_id for r in status.collect()) == sorted(ids)
+    assert sum(len(open(tmp_path / "objects" / f).readlines()) for f in os.listdir(tmp_path / "objects")
+               if not f.endswith(".crc")) == len(ids)
