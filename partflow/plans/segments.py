@@ -47,7 +47,7 @@ def parsed_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame
 
 def segment_objects(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Lines that are JSON objects, with ``customer_id, user_id, segments, dt``."""
-    return parsed_lines(spark, tables_dir, *extra).where("is_object")
+    return parsed_lines(spark, tables_dir, *extra).where("is_object AND line IS NOT NULL")
 
 
 def memberships(objects: DataFrame) -> DataFrame:

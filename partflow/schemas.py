@@ -7,9 +7,6 @@ how numeric and quoted segment ids (``300`` and ``"300"``) become one value.
 
 from pyspark.sql import types as T
 
-#: column that receives the raw text of a line that is not a JSON object
-CORRUPT = "_corrupt"
-
 #: a segment membership record as partners send it
 SEGMENTS = T.StructType([
     T.StructField("customerId", T.StringType()),
@@ -17,30 +14,6 @@ SEGMENTS = T.StructType([
     T.StructField("segments", T.ArrayType(T.StringType())),
 ])
 
-#: a keyed user record: user id and segment names, without the routing key
-RECORD = T.StructType([
-    T.StructField("uid", T.StringType()),
-    T.StructField("sids", T.ArrayType(T.StringType())),
-])
-
-#: one element of a profile's ``system`` list; an element either sets one of
-#: confidence/created/owner/version directly or is a ``{key, value}`` pair
-SYSTEM_ELEMENT = T.StructType([
-    T.StructField("confidence", T.DoubleType()),
-    T.StructField("created", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("owner", T.StringType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("version", T.StringType()),
-])
-
-#: a profile as partners send it
-PROFILE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("system", T.ArrayType(SYSTEM_ELEMENT)),
-    T.StructField("attributes", T.ArrayType(T.LongType())),
-])
-
 #: one line of a line-stored feed table (segment and profile files)
 FEED_LINE = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -49,8 +22,3 @@ FEED_LINE = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
 ])
-
-
-def with_corrupt(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the column that flags lines that are not JSON objects."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])

@@ -1,9 +1,9 @@
 """JSON sources.
 
 The segment and profile feeds arrive as JSON-lines files.  They are bound to
-declared schemas with ``from_json`` (JVM-side, no schema-inference pass), and a
-corrupt-record column tells valid objects from blank, truncated or non-object
-lines, so one pass yields both the records and the quarantine.
+declared schemas with ``from_json`` (JVM-side, no schema-inference pass), which also
+tells lines that are one JSON object from all others, so one pass yields both
+the records and the quarantine.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partflow.functions.lines import is_blank
-from partflow.functions.paths import dt_of_path
-from partflow.schemas import CORRUPT, SEGMENTS, with_corrupt
+from partflow.functions.paths import decode_file_uri, dt_of_path
+from partflow.schemas import SEGMENTS
+from partflow.sources.text import read_text_lines
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Profiles are first bound with every scalar as text, then converted with
 # try_cast, so an unexpected value type never turns a valid object into a
@@ -55,12 +56,16 @@ def bind_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.to(schema)
 
 
-def _parse(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(line, with_corrupt(schema), _PARSE_OPTIONS)
+def _with_parsed(lines: DataFrame, line_col: str, schema: T.StructType) -> DataFrame:
+    """``lines`` with ``_parsed``, the line's JSON object bound to ``schema``; NULL for any other line.
 
-
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    As the first element of a list, followed by an empty object, a line is read to its end, so text or
+    further objects after the first one are noticed.  A field of another type than declared is NULL and
+    leaves the others as they are.  Exploding a list of one keeps every row and parses it once: filters on
+    the fields stay above it instead of each taking a copy of the parse into the scan."""
+    listed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit(",{}]")), T.ArrayType(schema), _PARSE_OPTIONS)
+    return (lines.select("*", F.explode_outer(F.array(listed)).alias("_listed"))
+            .withColumn("_parsed", F.when(F.size("_listed") == 2, F.get("_listed", 0))).drop("_listed"))
 
 
 def parse_segment_lines(lines: DataFrame, line_col: str = "line",
@@ -73,14 +78,13 @@ def parse_segment_lines(lines: DataFrame, line_col: str = "line",
     the table has a path column, ``dt`` from its leading ``dt=`` folder.
     Fields of lines that are not objects are NULL.
     """
-    parsed = lines.withColumn("_parsed", _parse(F.col(line_col), SEGMENTS))
-    obj = _is_object(F.col("_parsed"))
+    parsed = _with_parsed(lines, line_col, SEGMENTS)
     cols = [F.col(c) for c in lines.columns] + [
         is_blank(F.col(line_col)).alias("blank"),
-        obj.alias("is_object"),
-        F.when(obj, F.col("_parsed.customerId")).alias("customer_id"),
-        F.when(obj, F.col("_parsed.userId")).alias("user_id"),
-        F.when(obj, F.col("_parsed.segments")).alias("segments"),
+        F.col("_parsed").isNotNull().alias("is_object"),
+        F.col("_parsed.customerId").alias("customer_id"),
+        F.col("_parsed.userId").alias("user_id"),
+        F.col("_parsed.segments").alias("segments"),
     ]
     if path_col is not None and path_col in lines.columns:
         cols.append(dt_of_path(F.col(path_col)).alias("dt"))
@@ -106,9 +110,8 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``created`` and ``owner``, each from the first element that sets it either
     directly or as a key/value pair.
     """
-    parsed = lines.withColumn("_parsed", _parse(F.col(line_col), _PROFILE_TEXT))
-    obj = _is_object(F.col("_parsed"))
-    raw_system = F.when(obj, F.col("_parsed.system"))
+    parsed = _with_parsed(lines, line_col, _PROFILE_TEXT)
+    raw_system = F.col("_parsed.system")
     typed_system = F.transform(raw_system, lambda e: F.struct(
         e["confidence"].try_cast("double").alias("confidence"),
         e["created"].try_cast("bigint").alias("created"),
@@ -117,12 +120,11 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = parsed.select(
         *[F.col(c) for c in lines.columns],
         is_blank(F.col(line_col)).alias("blank"),
-        obj.alias("is_object"),
-        F.when(obj, F.col("_parsed.id")).alias("id"),
+        F.col("_parsed").isNotNull().alias("is_object"),
+        F.col("_parsed.id").alias("id"),
         raw_system.alias("_raw_system"),
         typed_system.alias("system"),
-        F.transform(F.when(obj, F.col("_parsed.attributes")),
-                    lambda x: x.try_cast("bigint")).alias("attributes"))
+        F.transform("_parsed.attributes", lambda x: x.try_cast("bigint")).alias("attributes"))
     return staged.select(
         *[F.col(c) for c in lines.columns], "blank", "is_object", "id", "system",
         F.col("system").isNotNull().alias("has_system"), "attributes",
@@ -130,29 +132,19 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
           for name, t in SYSTEM_FIELDS.items()])
 
 
-def _file_day(path: Column) -> Column:
-    day = F.regexp_extract(path, r"(^|/)dt=(\d{4}-\d{2}-\d{2})/", 2)
-    return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of a feed's JSON-lines files below ``root`` as a line table: ``path`` (from the file's
+    ``dt=`` folder on, if it has one) and ``line``."""
+    path = decode_file_uri(F.col("_metadata.file_path"))
+    return read_text_lines(spark, root).select(
+        F.regexp_replace(path, r"^.*/(dt=\d{4}-\d{2}-\d{2}/)", "$1").alias("path"), F.col("value").alias("line"))
 
 
 def read_segment_files(spark: SparkSession, root: str) -> DataFrame:
-    """Segment JSON-lines files below ``root``, parsed as by
-    :func:`parse_segment_lines`, with ``path`` (the file) and ``dt`` from the
-    file's ``dt=`` folder.  Blank lines give rows flagged ``blank``."""
-    from partflow.functions.paths import decode_file_uri
-    from partflow.sources.text import read_text_lines
-
-    lines = read_text_lines(spark, root).select(
-        decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
-    return parse_segment_lines(lines, path_col=None).withColumn("dt", _file_day(F.col("path")))
+    """Segment files below ``root``, parsed as by :func:`parse_segment_lines`."""
+    return parse_segment_lines(read_feed_files(spark, root))
 
 
 def read_profile_files(spark: SparkSession, root: str) -> DataFrame:
-    """Profile JSON-lines files below ``root``, parsed as by
-    :func:`parse_profile_lines`, with ``path`` (the file)."""
-    from partflow.functions.paths import decode_file_uri
-    from partflow.sources.text import read_text_lines
-
-    lines = read_text_lines(spark, root).select(
-        decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
-    return parse_profile_lines(lines)
+    """Profile files below ``root``, parsed as by :func:`parse_profile_lines`."""
+    return parse_profile_lines(read_feed_files(spark, root))

@@ -127,3 +127,30 @@ def test_read_json_infers_merged_element_shapes(spark, tmp_path):
     assert sorted(f.name for f in element.fields) == [
         "confidence", "created", "key", "owner", "value", "version"]
     assert df.count() == 2
+
+
+def test_only_lines_that_are_one_json_object_count(spark):
+    # lines made up for the test, partly broken on purpose
+    good = ['{"customerId":"c","userId":"u","segments":"300"}', '{"customerId":"c","userId":"u","segments":[300,"4",null]}',
+            ' {"customerId":"c","userId":"u"} ', '{}']
+    bad = ['{"customerId":"c"} trailing', '{"customerId":"c"}{"customerId":"c"}', '{"customerId":"c"},{"customerId":"c"}',
+           "{'customerId':'c'}", '{"customerId":"c"', '[{"customerId":"c"}]', "null", "5", '"x"', "", "  ", None]
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "line_id int, line string")
+    got = {r.line_id: r for r in parse_segment_lines(lines).collect()}
+    assert [got[i].is_object for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)
+    assert [got[i].segments for i in range(4)] == [None, ["300", "4", None], None, None]
+    assert got[0].customer_id == "c"
+
+
+def test_profile_with_an_unexpected_type_stays(spark):
+    from partflow.sources import parse_profile_lines
+    lines = spark.createDataFrame([('{"id":"a","attributes":5,"system":[{"owner":"o"}]}',)], "line string")
+    row = parse_profile_lines(lines).first()
+    assert (row.is_object, row.id, row.attributes, row.owner) == (True, "a", None, "o")
+
+
+def test_every_line_is_parsed_once(spark, small_tables):
+    lines = spark.read.parquet(f"{small_tables}/segment_lines.parquet")
+    kept = parse_segment_lines(lines).where("is_object AND customer_id IS NOT NULL AND segments IS NOT NULL")
+    plan = kept.select("customer_id", "segments")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
