@@ -77,29 +77,6 @@ def group_concat(df: DataFrame, key: Column | str, value: Column | str,
         F.count(F.lit(1)).alias("n"))
 
 
-def cluster_sorted(df: DataFrame, keys: Sequence[str], *order: Column | str,
-                   partitions: int | None = None) -> DataFrame:
-    """Bring each key's rows into one partition and sort every partition by
-    the key columns, then ``order``.
-
-    The key columns lead the sort, as plain columns, so a writer partitioning
-    by them recognises the order and keeps it; sorting by anything else first
-    makes the writer re-sort by key alone and lose the order of the lines.
-    With ``partitions`` the shuffle keeps exactly that many partitions;
-    adaptive execution would otherwise merge small partitions, which for a
-    writer of many small files means fewer tasks doing all the file work."""
-    keys = list(keys)
-    parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
-    return parted.sortWithinPartitions(*keys, *[_col(o) for o in order])
-
-
-def writer_parallelism(spark) -> int:
-    """Tasks for a shuffle that feeds a many-files writer: the session's
-    shuffle partitions, at least the cluster's default parallelism."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-               spark.sparkContext.defaultParallelism)
-
-
 def preview(df: DataFrame, n: int = 20, order: Sequence[Column | str] = ()) -> DataFrame:
     """The first ``n`` rows; with ``order`` they are the first in that order
     (a top-n sort that keeps only ``n`` rows per task), otherwise any ``n``."""

@@ -2,11 +2,10 @@
 
 An export has two phases:
 
-1. **Stage.**  Spark's partitioned text writer lays the lines out as
-   ``<stage>/<key>=<value>/part-*`` in a run-private folder: one hash
-   shuffle on the key, a spillable sort by (key, line), and one file per key
-   because every key lives in exactly one task.  The destination is never
-   written by this phase.
+1. **Stage.**  The lines are made once and saved, then Spark's partitioned text
+   writer lays them out as ``<stage>/<key>=<value>/part-*`` in a run-private
+   folder, range-partitioned and sorted by (key, line), so a large key is
+   written by several tasks.  The destination is never written by this phase.
 2. **Publish.**  The staged files are listed (without reading them), matched
    to their target names, checked for clashes and copied byte for byte in
    parallel (see ``partflow.sinks.files.publish_files``).
@@ -23,14 +22,17 @@ from pyspark.sql import functions as F
 
 from partflow.functions.lines import export_target, segment_line
 from partflow.functions.paths import decode_file_uri, dt_of_path
-from partflow.operators.basic import writer_parallelism
 from partflow.session import new_run_dir
-from partflow.sinks.files import publish_files, write_partitioned_text
+from partflow.sinks.files import publish_files, raise_if_failed, read_files_by_name, write_partitioned_text
 from partflow.sources.files import has_subfolder, list_staged_files
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
 
 
+#: Text that one staging task writes, before compression.
+TASK_BYTES = 256 << 20
+
+
 def unsafe_key(key: Column) -> Column:
     """True for a key that must not become a file name: NULL, empty, ``.``,
     ``..`` or containing ``/``."""
@@ -78,7 +80,7 @@ def request_targets(requests: DataFrame) -> DataFrame:
 
 
 def stage_lines(rows: DataFrame, keys: list[str], stage_dir: str,
-                compression: str | None = "gzip") -> None:
+                compression: str | None = "gzip", tasks: int | None = None) -> None:
     """Write each key's ``data`` lines, sorted ascending, as one or more parts.
 
     Range partitioning on (keys, line) gives every task a contiguous slice of
@@ -87,9 +89,10 @@ def stage_lines(rows: DataFrame, keys: list[str], stage_dir: str,
     compressing one sorted part; small keys share a task.  A part's number is
     its task's partition index, so parts in number order are the key's lines
     in order."""
-    spark = rows.sparkSession
+    if tasks is None:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
     ordered = (rows.select(*keys, "data")
-               .repartitionByRange(writer_parallelism(spark), *keys, "data")
+               .repartitionByRange(tasks, *keys, "data")
                .sortWithinPartitions(*keys, "data"))
     write_partitioned_text(ordered, stage_dir, keys, compression=compression)
 
@@ -101,13 +104,21 @@ def staged_parts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFr
         "part", F.regexp_extract(F.col("path"), r"/part-(\d+)[^/]*$", 1).cast("int"))
 
 
-def staged_line_counts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFrame:
-    """Lines per key in a staging folder, read back from the staged files."""
-    if not has_subfolder(spark, stage_dir):
-        return spark.createDataFrame([], ", ".join([f"`{k}` string" for k in keys] + ["n_lines bigint"]))
-    schema = ", ".join(["value string"] + [f"`{k}` string" for k in keys])
-    staged = spark.read.schema(schema).option("lineSep", "\n").text(stage_dir)
-    return staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
+def stage_counted(rows: DataFrame, keys: list[str], run_dir: str, compression: str | None = "gzip") -> DataFrame:
+    """Stage ``rows`` in ``<run_dir>/stage`` and return ``keys..., n_lines``.
+
+    The rows are saved first, so the input is parsed once however often its lines are read after
+    that: to count them, to sample the ranges and to write them.  Their size sets the number of tasks."""
+    spark = rows.sparkSession
+    rows.select(*keys, "data").write.parquet(f"{run_dir}/lines")
+    lines = spark.read.schema(rows.select(*keys, "data").schema).parquet(f"{run_dir}/lines")
+    (lines.groupBy(*keys).agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("data") + 1).alias("n_bytes"))
+     .write.parquet(f"{run_dir}/counts"))
+    counts = spark.read.parquet(f"{run_dir}/counts")
+    n_bytes = counts.agg(F.sum("n_bytes")).first()[0] or 0
+    stage_lines(lines, keys, f"{run_dir}/stage", compression,
+                max(spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES)))
+    return counts.select(*keys, "n_lines")
 
 
 def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], dest_root: str,
@@ -119,20 +130,18 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
 
     Target names come either from ``names`` (``keys..., target``; keys
     without lines are reported ``missing``) or from ``target``, an expression
-    over the keys applied to the staged folders, so the input is not read
-    again just to learn which keys exist.  Returns one row per target:
-    ``target``, the keys, ``n_lines`` and ``status`` (``ok``, ``missing``,
-    ``failed``).  Once the status is written the staged copy, which this run
-    created, is removed unless ``keep_staging``.
+    over the keys.  Returns one row per target: ``target``, the keys,
+    ``n_lines`` and ``status`` (``ok``, ``missing``, ``failed``), also left in
+    ``<run_dir>/status``; with ``on_error='raise'`` a failed copy raises after
+    that.  Without failures the staged copy, which this run created, is then
+    removed unless ``keep_staging``.
     """
-    stage_dir = f"{run_dir}/stage"
-    stage_lines(rows, keys, stage_dir, compression)
-    listing = staged_parts(spark, stage_dir, keys)
+    counts = stage_counted(rows, keys, run_dir, compression)
     if names is None:
-        names = listing.select(*keys).distinct().withColumn("target", target)
-    manifest = listing.join(names, on=keys).select(F.col("path").alias("source"), "target", "part")
-    published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error)
-    counts = staged_line_counts(spark, stage_dir, keys)
+        names = counts.select(*keys).withColumn("target", target)
+    manifest = (staged_parts(spark, f"{run_dir}/stage", keys).join(names, on=keys)
+                .select(F.col("path").alias("source"), "target", "part"))
+    published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error="warn")
     status = (names.join(counts, on=keys, how="left")
               .join(published.select("target", F.col("status").alias("_copy")), on="target",
                     how="left")
@@ -141,8 +150,11 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
                       .when(F.col("n_lines") > 0, "ok").otherwise("missing").alias("status")))
     status.write.mode("errorifexists").parquet(f"{run_dir}/status")
     result = spark.read.parquet(f"{run_dir}/status")
-    if keep_staging is False:
-        _remove_own_folder(spark, stage_dir)
+    if on_error == "raise":
+        raise_if_failed(published, f"{run_dir}/status")
+    if not keep_staging:
+        _remove_own_folder(spark, f"{run_dir}/stage")
+        _remove_own_folder(spark, f"{run_dir}/lines")
     return result
 
 
@@ -166,14 +178,23 @@ def _without_scheme(uri: Column) -> Column:
     return F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
-def read_delivered_lines(spark: SparkSession, dest_root: str) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, dest_root: str, targets: DataFrame | None = None) -> DataFrame:
     """Lines of every file below ``dest_root``: ``target`` (path relative to the
     root), ``line_index`` (0-based position in the file) and ``data``.
 
     A compressed file is read by one task from start to end, and files packed
     into one task are read one after another, so a row's position in its file
     is its row id minus the file's first row id; only one number per file is
-    aggregated, never a file's lines."""
+    aggregated, never a file's lines.
+
+    With ``targets`` (a status table) only its files are returned, among them
+    those in folders or under names with a leading ``_`` or ``.``, which
+    Spark's readers skip."""
+    if targets is not None:
+        hidden = F.col("target").rlike(r"(^|/)[_.]")
+        seen = read_delivered_lines(spark, dest_root).where(~hidden)
+        return (seen.join(targets.select("target"), on="target", how="left_semi")
+                .unionByName(read_files_by_name(targets.where(hidden & (F.col("status") == "ok")), dest_root)))
     if not has_subfolder(spark, dest_root, files_count=True):
         return spark.createDataFrame([], "target string, line_index bigint, data string")
     root = uri_path(spark, dest_root)
@@ -191,14 +212,14 @@ def read_delivered_lines(spark: SparkSession, dest_root: str) -> DataFrame:
 def requested_rows(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Export lines of the requested customers and days, and the targets.
 
-    Returns (rows ``customer_id, day, data``; targets ``target, customer_id,
+    Returns (rows ``customer_id, day, data``, the id as by :func:`file_key`; targets ``target, customer_id,
     export_date, day``)."""
     targets = request_targets(requests).withColumn("day", F.date_format("export_date", "yyyy-MM-dd"))
     wanted = targets.select("customer_id", "day").distinct()
     rows = (exportable_lines(lines_of_days(lines, targets))
             .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
             .join(wanted, on=["customer_id", "day"], how="left_semi")
-            .select("customer_id", "day", "data"))
+            .select(file_key(F.col("customer_id")).alias("customer_id"), "day", "data"))
     return rows, targets
 
 
@@ -215,11 +236,11 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
     """
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
     rows, targets = requested_rows(lines, requests)
-    names = targets.select("customer_id", "day", "target")
+    names = targets.select(file_key(F.col("customer_id")).alias("customer_id"), "day", "target")
     status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
                                names=names, on_error=on_error)
-    return (status.join(targets.select("target", "export_date"), on="target")
-            .select("target", "customer_id", "export_date", "n_lines", "status"))
+    return status.select("target", customer_of_file_key(F.col("customer_id")).alias("customer_id"),
+                         F.to_date("day").alias("export_date"), "n_lines", "status")
 
 
 def _staged_export_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
@@ -240,8 +261,7 @@ def staged_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the requested exports and return every delivered line with its
     target and position, read back from the delivered files."""
     status, dest = _staged_export_run(spark, tables_dir)
-    delivered = read_delivered_lines(spark, dest)
-    return delivered.join(status.select("target"), on="target", how="left_semi")
+    return read_delivered_lines(spark, dest, status)
 
 
 def staged_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,20 +269,14 @@ def staged_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, files and compressed bytes per (customer, day)."""
     lines = read_table(spark, tables_dir, "segment_lines", "path", "line")
     requests = read_table(spark, tables_dir, "export_requests")
-    targets = request_targets(requests)
-    wanted = (targets.select("customer_id", F.date_format("export_date", "yyyy-MM-dd").alias("day"))
-              .distinct())
-    rows = (exportable_lines(lines_of_days(lines, targets))
-            .withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
-            .join(wanted, on=["customer_id", "day"], how="left_semi"))
-    stage_dir = f"{new_run_dir(spark, 'staged-manifest')}/stage"
-    stage_lines(rows, ["customer_id", "day"], stage_dir)
-    files = (list_staged_files(spark, stage_dir, ["customer_id", "day"])
+    rows, _ = requested_rows(lines, requests)
+    run = new_run_dir(spark, "staged-manifest")
+    counts = stage_counted(rows, ["customer_id", "day"], run)
+    files = (list_staged_files(spark, f"{run}/stage", ["customer_id", "day"])
              .groupBy("customer_id", "day")
              .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("bytes")))
-    counts = staged_line_counts(spark, stage_dir, ["customer_id", "day"])
     return (files.join(counts, on=["customer_id", "day"])
-            .select("customer_id", F.to_date("day").alias("export_date"), "n_lines",
+            .select(customer_of_file_key(F.col("customer_id")).alias("customer_id"), F.to_date("day").alias("export_date"), "n_lines",
                     "n_files", "bytes"))
 
 
@@ -428,6 +442,5 @@ def multi_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "keyed_records", "record_id", "key", "record")
     status, _ = run_file_per_key(spark, keyed_record_lines(records), f"{run}/dest",
                                  f"{run}/staging")
-    delivered = read_delivered_lines(spark, f"{run}/dest")
-    return (delivered.join(status.select("target"), on="target", how="left_semi")
+    return (read_delivered_lines(spark, f"{run}/dest", status)
             .select(F.col("target").alias("file_name"), "data"))

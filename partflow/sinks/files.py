@@ -59,8 +59,12 @@ def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         try:
             fs, path = pafs.FileSystem.from_uri(to_pyarrow_uri(uri))
             parent, _, base = path.rpartition("/")
-            fs.create_dir(parent, recursive=True)
-            tmp = f"{parent}/.{base}.{attempt}-{uuid.uuid4().hex}.tmp"
+            if fs.type_name == "s3":
+                # an object appears when its stream is closed, and moving it would copy it, up to 5 GB at most
+                tmp = path
+            else:
+                fs.create_dir(parent, recursive=True)
+                tmp = f"{parent}/.{base}.{attempt}-{uuid.uuid4().hex}.tmp"
             current.update(fs=fs, path=path, tmp=tmp,
                            stream=fs.open_output_stream(tmp, compression=None))
         except Exception as exc:  # reported in the status row of the target
@@ -89,7 +93,8 @@ def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if current.get("stream") is not None:
                 current["stream"].close()
                 if current["error"] is None:
-                    current["fs"].move(current["tmp"], current["path"])
+                    if current["tmp"] != current["path"]:
+                        current["fs"].move(current["tmp"], current["path"])
                 else:
                     current["fs"].delete_file(current["tmp"])
         except Exception as exc:  # reported in the status row of the target
@@ -160,11 +165,46 @@ def publish_files(spark: SparkSession, manifest: DataFrame, dest_root: str,
     work = work.repartition(tasks, "target").sortWithinPartitions("target", "part")
     work.mapInArrow(_copy_partition, PUBLISH_STATUS).write.mode("errorifexists").parquet(status_dir)
     status = spark.read.parquet(status_dir)
-    failed = status.where(F.col("status") == "failed").limit(3).collect()
-    if failed and on_error == "raise":
+    if on_error == "raise":
+        raise_if_failed(status, status_dir)
+    return status
+
+
+def raise_if_failed(published: DataFrame, status_dir: str) -> None:
+    """Raise when a target of :func:`publish_files` failed, naming a few and the folder with the full status."""
+    failed = published.where(F.col("status") == "failed").limit(3).collect()
+    if failed:
         detail = "; ".join(f"{r.target}: {r.error}" for r in failed)
         raise RuntimeError(f"publishing failed for some targets (status in {status_dir}): {detail}")
-    return status
+
+
+def _lines_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each file in turn, a few megabytes at a time."""
+    from pyarrow import fs as pafs
+
+    def block(target, first, lines):
+        return pa.RecordBatch.from_pydict({
+            "target": pa.array([target] * len(lines), pa.string()),
+            "line_index": pa.array(range(first, first + len(lines)), pa.int64()),
+            "data": pa.array([line.decode("utf-8", "replace") for line in lines], pa.string())})
+
+    for batch in batches:
+        for target, uri in zip(batch.column("target").to_pylist(), batch.column("uri").to_pylist()):
+            fs, path = pafs.FileSystem.from_uri(to_pyarrow_uri(uri))
+            first, rest = 0, b""
+            with fs.open_input_stream(path, compression="detect") as stream:
+                while chunk := stream.read(4 << 20):
+                    *lines, rest = (rest + chunk).split(b"\n")
+                    yield block(target, first, lines)
+                    first += len(lines)
+            if rest:
+                yield block(target, first, [rest])
+
+
+def read_files_by_name(files: DataFrame, root: str) -> DataFrame:
+    """``target, line_index, data`` for every line of the files ``<root>/<target>``, whatever their names."""
+    named = files.select("target", F.concat(F.lit(root.rstrip("/") + "/"), "target").alias("uri"))
+    return named.repartition("target").mapInArrow(_lines_of_files, "target string, line_index bigint, data string")
 
 
 def write_text_file(df: DataFrame, column: Column | str, dest_path: str, work_dir: str) -> None:

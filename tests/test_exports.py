@@ -179,3 +179,42 @@ def test_every_customer_id_is_exported(spark, tmp_path):
     assert sorted(r.customer_id for r in status.collect()) == sorted(ids)
     assert sum(len(open(tmp_path / "objects" / f).readlines()) for f in os.listdir(tmp_path / "objects")
                if not f.endswith(".crc")) == len(ids)
+
+
+def test_empty_customer_id_and_hidden_prefix_are_delivered(spark, tmp_path):
+    from partflow.plans.exports import read_delivered_lines
+    ids = ["", "_x", "plain"]  # made up for the test
+    lines = spark.createDataFrame([("dt=2026-03-04/f.json", '{"customerId":"%s","userId":"u%d","segments":[1]}' % (i, n))
+                                   for i in ids for n in range(2)], "path string, line string")
+    reqs = requests(spark, [(1, i, dt.date(2026, 3, 4), "s", "_p") for i in ids])
+    status = run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(tmp_path / "dest"))
+    assert sorted((r.customer_id, r.n_lines, r.status) for r in status.collect()) == [
+        ("", 2, "ok"), ("_x", 2, "ok"), ("plain", 2, "ok")]
+    got = read_delivered_lines(spark, str(tmp_path / "dest"), status).collect()
+    assert sorted((r.line_index, r.data) for r in got) == [(0, "u0\t1")] * 3 + [(1, "u1\t1")] * 3
+
+
+def test_files_with_hidden_names_are_read_back(spark, tmp_path):
+    from partflow.plans.exports import read_delivered_lines
+    rows = spark.createDataFrame([(k, "line of " + k) for k in ("_x", ".y", "z")], "key string, data string")
+    status, _ = run_file_per_key(spark, rows, str(tmp_path / "out"), str(tmp_path / "stage"))
+    assert sorted((r.target, r.data) for r in read_delivered_lines(spark, str(tmp_path / "out"), status).collect()) == [
+        (".y.txt", "line of .y"), ("_x.txt", "line of _x"), ("z.txt", "line of z")]
+
+
+def test_status_of_every_target_is_left_when_a_copy_fails(spark, tmp_path):
+    lines = spark.createDataFrame(LINES, "path string, line string")
+    reqs = requests(spark, [(1, "cid1", dt.date(2026, 3, 4), "1", "p"), (1, "cid9", dt.date(2026, 3, 4), "1", "p")])
+    (tmp_path / "dest").write_text("a file where the destination folder should be")
+    with pytest.raises(RuntimeError, match="publishing failed"):
+        run_staged_export(spark, lines, reqs, str(tmp_path / "stage"), str(tmp_path / "dest"))
+    run = next((tmp_path / "stage").iterdir())
+    assert sorted((r.customer_id, r.status) for r in spark.read.parquet(str(run / "status")).collect()) == [
+        ("cid1", "failed"), ("cid9", "missing")]
+
+
+def test_s3_addresses_are_translated():
+    from partflow.sinks.fs import to_pyarrow_uri
+    assert to_pyarrow_uri("s3a://bucket/a b/part-0") == "s3://bucket/a%20b/part-0"
+    assert to_pyarrow_uri("s3n://bucket/x") == "s3://bucket/x"
+    assert to_pyarrow_uri("file:/a/b") == "file:///a/b"
