@@ -9,7 +9,8 @@ options) or ``python -m partflow``::
     python -m partflow direct-export <segment-lines> <staging-root> <destination>
     python -m partflow file-per-key <keyed-records> <staging-root> <destination>
 
-Table arguments are Parquet paths.  Each command prints one summary line.
+Table arguments are Parquet paths.  With ``--json``, ``<segment-lines>`` is a folder of
+``dt=<yyyy-MM-dd>/*.json`` files with one record per line.  Each command prints one summary line.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from partflow.plans import exports, folders
 from partflow.session import build_session
+from partflow.sources.json import read_feed_files
 
 
 def _summary(status: DataFrame) -> dict:
@@ -52,24 +54,30 @@ def main(argv: Sequence[str] | None = None) -> dict:
     p = sub.add_parser("file-per-key", help="one text file per routing key")
     for name in ("keyed_records", "staging_root", "destination"):
         p.add_argument(name)
+    for name in ("staged-export", "daily-export", "direct-export"):
+        sub.choices[name].add_argument("--json", action="store_true", help="segment_lines is a folder of JSON files")
     args = parser.parse_args(argv)
 
     spark = build_session(f"partflow-{args.command}")
+
+    def segment_lines() -> DataFrame:
+        return read_feed_files(spark, args.segment_lines) if args.json else spark.read.parquet(args.segment_lines)
+
     if args.command == "folder-counts":
         counts = folders.run_folder_line_counts(spark, args.input_root, args.output_root,
                                                 strict=args.strict)
         result = {"keys": counts.count(), "lines": counts.agg(F.sum("n")).first()[0] or 0}
     elif args.command == "staged-export":
         result = _summary(exports.run_staged_export(
-            spark, spark.read.parquet(args.segment_lines), spark.read.parquet(args.export_requests),
+            spark, segment_lines(), spark.read.parquet(args.export_requests),
             args.staging_root, args.destination, on_error=args.on_error))
     elif args.command == "daily-export":
         result = _summary(exports.run_daily_export(
-            spark, spark.read.parquet(args.segment_lines), spark.read.parquet(args.accounts),
+            spark, segment_lines(), spark.read.parquet(args.accounts),
             args.destination, args.staging_root))
     elif args.command == "direct-export":
         result = _summary(exports.run_direct_export(
-            spark, spark.read.parquet(args.segment_lines), args.destination, args.staging_root))
+            spark, segment_lines(), args.destination, args.staging_root))
     else:
         status, rejected = exports.run_file_per_key(
             spark, exports.keyed_record_lines(spark.read.parquet(args.keyed_records)),
