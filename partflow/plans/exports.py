@@ -336,6 +336,42 @@ def export_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_lines", F.lit(0)).alias("n_lines")))
 
 
+# --- repeated delivery after late files ---------------------------------------------------
+
+def run_late_refresh(spark: SparkSession, lines: DataFrame, requests: DataFrame,
+                     staging_root: str, dest_root: str) -> DataFrame:
+    """Deliver again, in full, every requested target that has lines which arrived after it was written.
+
+    ``lines`` also has ``arrived_at`` and ``requests`` also ``requested_at``; a target was written at the latest
+    request for it.  Other files below ``dest_root`` aren't touched.  Returns ``target, written_at, n_sent, n_late``
+    for every target, also left below ``staging_root``."""
+    named = requests.where(F.col("customer_id").isNotNull()).withColumn(
+        "target", export_target("prefix", "export_date", "stamp", "customer_id"))
+    targets = named.groupBy("target", "customer_id", "export_date").agg(F.max("requested_at").alias("written_at"))
+    # lines of one file arrive together, so counts per arrival stay small
+    arrivals = (parse_segment_lines(lines_of_days(lines, requests))
+                .where(F.col("is_object") & F.col("segments").isNotNull())
+                .groupBy("customer_id", F.col("dt").alias("export_date"), "arrived_at").agg(F.count("*").alias("n")))
+    late = F.col("arrived_at") > F.col("written_at")
+    report = (targets.join(arrivals, on=["customer_id", "export_date"], how="left")
+              .groupBy("target", "written_at")
+              .agg(F.coalesce(F.sum(F.when(~late, F.col("n"))), F.lit(0)).alias("n_sent"),
+                   F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("n_late")))
+    path = f"{staging_root.rstrip('/')}/refresh-{uuid.uuid4().hex}"
+    report.write.parquet(path)
+    report = spark.read.parquet(path)
+    again = named.join(report.where("n_late > 0"), on="target", how="left_semi").select(requests.columns)
+    run_staged_export(spark, lines, again, staging_root, dest_root)
+    return report
+
+
+def late_export_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports written before all their data had arrived, delivered again."""
+    run = new_run_dir(spark, "late-refresh")
+    return run_late_refresh(spark, read_table(spark, tables_dir, "segment_lines", "path", "line", "arrived_at"),
+                            read_table(spark, tables_dir, "export_requests"), f"{run}/staging", f"{run}/dest")
+
+
 # --- whole-feed exports ----------------------------------------------------------------
 
 def run_direct_export(spark: SparkSession, lines: DataFrame, dest_prefix: str,

@@ -69,3 +69,14 @@ FROM runs r LEFT JOIN asked a ON a.run_id = r.run_id
 LEFT JOIN counts c ON c.customer_id = a.customer_id AND c.dt = a.export_date
 GROUP BY r.run_id, r.export_date
 """
+
+LATE_EXPORT_REFRESH_SQL = SEGMENT_OBJECTS + """
+, named AS (SELECT rtrim(prefix, '/') || '/dt=' || strftime(export_date, '%Y%m%d') || '/' ||
+                   stamp || '-' || customer_id || '-user.tsv.gz' AS target, customer_id, export_date, requested_at
+            FROM export_requests WHERE customer_id IS NOT NULL),
+written AS (SELECT target, customer_id, export_date, max(requested_at) AS written_at FROM named GROUP BY ALL)
+SELECT target, written_at, count(*) FILTER (WHERE arrived_at <= written_at)::BIGINT AS n_sent,
+       count(*) FILTER (WHERE arrived_at > written_at)::BIGINT AS n_late
+FROM written w LEFT JOIN seg s ON s.customer_id = w.customer_id AND s.dt = w.export_date AND s.segments IS NOT NULL
+GROUP BY target, written_at
+"""

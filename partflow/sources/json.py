@@ -140,6 +140,18 @@ def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_replace(path, r"^.*/(dt=\d{4}-\d{2}-\d{2}/)", "$1").alias("path"), F.col("value").alias("line"))
 
 
+def read_placed_feed_files(spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> DataFrame:
+    """:func:`read_feed_files` with ``position``, which sorts the lines of a file, and ``arrived_at``: the file's
+    modification time, or its time in ``arrivals`` (``path, arrived_at``, one row per file) if given."""
+    # a large file is read in blocks, and row numbers ascend within each
+    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    path = decode_file_uri(F.col("_metadata.file_path"))
+    lines = read_text_lines(spark, root).select(
+        F.regexp_replace(path, r"^.*/(dt=\d{4}-\d{2}-\d{2}/)", "$1").alias("path"), position.alias("position"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"))
+    return lines if arrivals is None else lines.drop("arrived_at").join(arrivals, on="path", how="left")
+
+
 def read_segment_files(spark: SparkSession, root: str) -> DataFrame:
     """Segment files below ``root``, parsed as by :func:`parse_segment_lines`."""
     return parse_segment_lines(read_feed_files(spark, root))
