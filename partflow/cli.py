@@ -8,6 +8,7 @@ options) or ``python -m partflow``::
     python -m partflow daily-export <segment-lines> <accounts> <staging-root> <destination>
     python -m partflow direct-export <segment-lines> <staging-root> <destination>
     python -m partflow file-per-key <keyed-records> <staging-root> <destination>
+    python -m partflow audience-export <segment-folder> <profile-folder> <staging-root> <destination>
 
 Table arguments are Parquet paths.  With ``--json``, ``<segment-lines>`` is a folder of
 ``dt=<yyyy-MM-dd>/*.json`` files with one record per line.  Each command prints one summary line.
@@ -22,9 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partflow.plans import exports, folders
+from partflow.plans import audiences, exports, folders
 from partflow.session import build_session
-from partflow.sources.json import read_feed_files
+from partflow.sources.json import read_feed_files, read_placed_feed_files
 
 
 def _summary(status: DataFrame) -> dict:
@@ -54,6 +55,9 @@ def main(argv: Sequence[str] | None = None) -> dict:
     p = sub.add_parser("file-per-key", help="one text file per routing key")
     for name in ("keyed_records", "staging_root", "destination"):
         p.add_argument(name)
+    p = sub.add_parser("audience-export", help="every customer's current audience, from folders of JSON files")
+    for name in ("segment_folder", "profile_folder", "staging_root", "destination"):
+        p.add_argument(name)
     for name in ("staged-export", "daily-export", "direct-export"):
         sub.choices[name].add_argument("--json", action="store_true", help="segment_lines is a folder of JSON files")
     args = parser.parse_args(argv)
@@ -78,6 +82,10 @@ def main(argv: Sequence[str] | None = None) -> dict:
     elif args.command == "direct-export":
         result = _summary(exports.run_direct_export(
             spark, segment_lines(), args.destination, args.staging_root))
+    elif args.command == "audience-export":
+        result = _summary(audiences.run_audience_export(
+            spark, read_placed_feed_files(spark, args.segment_folder),
+            read_placed_feed_files(spark, args.profile_folder), args.staging_root, args.destination))
     else:
         status, rejected = exports.run_file_per_key(
             spark, exports.keyed_record_lines(spark.read.parquet(args.keyed_records)),

@@ -27,6 +27,39 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
               .select(*keys, *[F.col(f"_w.{p}").alias(p) for p in payload]))
 
 
+#: file that marks a segment as complete; a writer's own marker depends on the session's settings
+COMMITTED = "_COMMITTED"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_segments(spark: SparkSession, root: str, committed_only: bool = True) -> list[tuple[int, str, str]]:
+    """Segments ``s=<n>-<kind>`` below ``root`` as (number, kind, path), oldest first; by default only
+    those marked as complete."""
+    folder, fs = _file_system(spark, root)
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith("s=") or "-" not in name:
+            continue
+        number, kind = name[2:].split("-", 1)
+        if not committed_only or fs.exists(_file_system(spark, f"{root}/{name}/{COMMITTED}")[0]):
+            found.append((int(number), kind, f"{root}/{name}"))
+    return sorted(found)
+
+
+def commit_segment(spark: SparkSession, path: str) -> None:
+    """Mark a fully written segment as part of its table."""
+    marker, fs = _file_system(spark, f"{path}/{COMMITTED}")
+    fs.create(marker, False).close()
+
+
 class KeyedTable:
     """A table kept one row per key, merged batch by batch (merge on read).
 
@@ -38,7 +71,7 @@ class KeyedTable:
     deltas after it; every ``compact_every`` deltas a new full segment is
     written.  Because the newest row per key is an associative, idempotent
     choice, replaying a batch or merging batches in any order leaves the same
-    table.  A segment counts only once Spark's writer has committed it, so a
+    table.  A segment counts only once it is marked as complete, so a
     job that dies mid-merge leaves the table as it was.
     """
 
@@ -59,24 +92,7 @@ class KeyedTable:
         return list(dict.fromkeys(self.keys + self.order + self.payload))
 
     def _segments(self, committed_only: bool = True) -> list[tuple[int, str, str]]:
-        """Segments as (number, kind, path), oldest first; by default only
-        those whose write was committed."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith("s=") or "-" not in name:
-                continue
-            number, kind = name[2:].split("-", 1)
-            if not committed_only or fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(number), kind, f"{self.root}/{name}"))
-        return sorted(found)
+        return table_segments(self.spark, self.root, committed_only)
 
     def _live(self) -> list[tuple[int, str, str]]:
         segments = self._segments()
@@ -103,7 +119,9 @@ class KeyedTable:
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/s={number:09d}-{kind}")
+        target = f"{self.root}/s={number:09d}-{kind}"
+        writer.parquet(target)
+        commit_segment(self.spark, target)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch (columns: keys, order, payload) and return the table."""

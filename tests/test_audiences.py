@@ -4,6 +4,7 @@ import os
 
 from partflow.plans.audiences import attribute_lift, purge_customers, run_audience_export
 from partflow.plans.exports import run_late_refresh
+from partflow.plans.profiles import register_profile_files
 from partflow.sources.json import read_placed_feed_files
 
 # invented customers, users and records for the tests
@@ -64,6 +65,8 @@ def test_audience_export_takes_the_newest_line_from_files(spark, tmp_path):
     for name, lines in files.items():
         os.makedirs(tmp_path / os.path.dirname(name), exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines) + "\n")
+    register_profile_files(spark, str(tmp_path / "p"))
+    assert spark.sql("SELECT id FROM profiles WHERE system IS NOT NULL").count() == 2
     feeds = [read_placed_feed_files(spark, str(tmp_path / x)) for x in "sp"]
     status = run_audience_export(spark, *feeds, str(tmp_path / "stage"), str(tmp_path / "dest")).collect()
     assert [(r.customer_id, r.n_lines, r.status) for r in status] == [("a/b", 2, "ok")]

@@ -149,3 +149,15 @@ def test_filters_on_substrings_and_presence(spark):
     df = spark.createDataFrame([("a.b", [1]), ("ab", None), ("A.B", [])], "t string, s array<int>")
     assert [r.t for r in filter_contains(df, "t", "a.").collect()] == ["a.b"]
     assert sorted(r.t for r in filter_not_null(df, "s").collect()) == ["A.B", "a.b"]
+
+
+def test_keyed_table_counts_segments_of_sessions_without_success_files(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"])
+        table.merge(spark.createDataFrame([("a", 1, "x")], "key string, o int, v string"))
+        merged = table.merge(spark.createDataFrame([("a", 2, "y"), ("b", 1, "z")], "key string, o int, v string"))
+        assert {(r.key, r.v) for r in merged.collect()} == {("a", "y"), ("b", "z")}
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
