@@ -1,7 +1,9 @@
-"""Boilerplate lines: lines that a large share of one site's pages carry.
+"""Boilerplate lines: lines that many different pages of one site carry.
 
-For every site, the pages that contain a line are counted and divided by the site's pages.
-Lines beyond a ratio (menus, footers, notices) are dropped from that site's pages.
+For every site, the distinct pages that contain a line are counted and divided by the site's
+distinct pages.  Lines beyond a ratio are common.  Copies of a text with small edits also share
+most of their lines, so a common line is dropped (menus, footers, notices) only if enough of
+its pages are otherwise made of lines of their own, or if most of the site's pages carry it.
 Only hashes of lines are shuffled, counted per task first, so neither a site
 with most pages nor a line on all of them gathers in one task.  The lines to drop are
 few (a site has at most its mean number of lines per page divided by the ratio),
@@ -16,10 +18,14 @@ from pyspark.sql import functions as F
 from partflow.llm.storage import saved
 from partflow.tables import read_table
 
-#: Above this share of a site's pages a line is boilerplate.
+#: Above this share of a site's pages a line is common.
 MAX_RATIO = 0.02
-#: A line on fewer pages is never boilerplate, whatever its share: small sites prove little.
+#: A line on fewer distinct pages is never boilerplate, whatever its share.
 MIN_PAGES = 10
+#: A page is no edited copy of others if lines that aren't common hold this share of its characters.
+OWN_SHARE = 0.75
+#: A line on more than this share of a site's pages is boilerplate even if they have little text of their own.
+MOST_PAGES = 0.5
 
 
 def _lines(text):
@@ -29,18 +35,34 @@ def _lines(text):
 def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``site, boilerplate`` with the hashes of each site's boilerplate lines, from ``pages`` (``site``, ``text``).
 
-    Blank lines don't count.  A line counts once per page, however often it is repeated."""
-    hashes = F.transform(F.filter(F.array_distinct(_lines(F.col("text"))), lambda x: F.trim(x) != ""),
-                         lambda x: F.xxhash64(x))
+    Pages with equal text count as one.  Blank lines don't count, and a line counts once per
+    page, however often it is repeated."""
+    lines = F.transform(F.filter(F.array_distinct(_lines(F.col("text"))), lambda x: F.trim(x) != ""),
+                        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
+    distinct = saved(pages.select("site", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"),
+                                  F.coalesce(lines, F.array()).alias("lines"))
+                     .dropDuplicates(["site", "a", "b"]).select("site", "lines"), "site-pages")
     # a row with no line stands for the page itself
-    counted = (pages.select("site", F.explode(F.concat(F.array(F.lit(None).cast("bigint")),
-                                                       F.coalesce(hashes, F.array()))).alias("line"))
+    counted = (distinct.select("site", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), F.col("lines.line"))).alias("line"))
                .groupBy("site", "line").agg(F.count("*").alias("pages")))
     counted = saved(counted.where((F.col("pages") >= min_pages) | F.col("line").isNull()), "site-lines")
     totals = counted.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
-    return (counted.where(F.col("line").isNotNull())
-            .join(totals, F.col("site").eqNullSafe(F.col("of")))
-            .where(F.col("pages") > max_ratio * F.col("total"))
+    common = saved(counted.where(F.col("line").isNotNull())
+                   .join(totals, F.col("site").eqNullSafe(F.col("of"))).drop("of")
+                   .where(F.col("pages") > max_ratio * F.col("total")), "common-lines")
+    of_site = common.groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("common"))
+
+    def chars(lines):
+        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["chars"])
+
+    split = (distinct.join(of_site, F.col("site").eqNullSafe(F.col("of")))
+             .withColumn("shared", F.filter("lines", lambda x: F.array_contains("common", x["line"]))))
+    proven = (split.where(chars(F.col("shared")) <= (1 - OWN_SHARE) * chars(F.col("lines")))
+              .select(F.col("site").alias("of"), F.explode("shared.line").alias("proven"))
+              .groupBy("of", "proven").agg(F.count("*").alias("own_pages")))
+    return (common.join(proven, F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("proven")), "left")
+            .where((F.col("pages") > MOST_PAGES * F.col("total"))
+                   | ((F.col("own_pages") >= min_pages) & (F.col("own_pages") > max_ratio * F.col("total"))))
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 

@@ -135,6 +135,17 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert got == {i: f"own line {i}" for i in range(100)} | {100: None, 101: "menu", 102: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # made up for the test: a text with exact copies, one with edited copies, and pages that share a footer
+    copied = "\n".join(text(i, 12) for i in range(20, 30))
+    edited = [text(i, 12) for i in range(30, 40)]
+    texts = [copied] * 60 + ["\n".join(edited[:i % 10] + [text(1000 + i, 12)] + edited[i % 10 + 1:]) for i in range(60)]
+    texts += [text(2000 + i, 60) + "\nfooter" for i in range(80)]
+    frame = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(frame).collect()}
+    assert got == {i: t.removesuffix("\nfooter") for i, t in enumerate(texts)}
+
+
 def test_url_rules_match_brute_force(spark):
     urls = [None, "", "no-scheme.com/en/", "http://com", "http://com/", "https://WWW.Example.com/en/x?q", "http://example.com/en/",
             "http://a.example.com/en/1#t", "http://a.net/es/", "http://a.net/e", "http://xcom/en/", "http://b.com/en/", "http://b.com/en/"]
