@@ -21,7 +21,7 @@ from partflow.tables import read_table
 #: Above this share of a site's pages a line is common.
 MAX_RATIO = 0.02
 #: A line on fewer distinct pages is never boilerplate, whatever its share.
-MIN_PAGES = 10
+MIN_PAGES = 3
 #: A page is no edited copy of others if lines that aren't common hold this share of its characters.
 OWN_SHARE = 0.75
 #: A line on more than this share of a site's pages is boilerplate even if they have little text of their own.

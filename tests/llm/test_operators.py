@@ -146,6 +146,11 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: t.removesuffix("\nfooter") for i, t in enumerate(texts)}
 
 
+def test_small_sites_lose_their_footer(spark):
+    frame = spark.createDataFrame([(i, f"own line {i}\nfooter", "s") for i in range(9)], "doc_id long, text string, source string")
+    assert {r.text for r in site_lines.drop_boilerplate(frame).collect()} == {f"own line {i}" for i in range(9)}
+
+
 def test_url_rules_match_brute_force(spark):
     urls = [None, "", "no-scheme.com/en/", "http://com", "http://com/", "https://WWW.Example.com/en/x?q", "http://example.com/en/",
             "http://a.example.com/en/1#t", "http://a.net/es/", "http://a.net/e", "http://xcom/en/", "http://b.com/en/", "http://b.com/en/"]
