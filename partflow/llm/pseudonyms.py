@@ -20,14 +20,14 @@ ROUNDS = 8
 KEY_SETTING = "spark.partflow.pseudonyms.key"
 
 MAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
-#: Values stand alone: no letter, digit or joining sign before or after them.
-VALUE = (rf"(?<![A-Za-z0-9._%+@-])(?:{MAIL}|{PHONE}|{DATE}|{SOCIAL}|{ADDRESS}|{CARD})"
-         r"(?![A-Za-z0-9_@]|[.-][0-9])")
+#: Values stand alone: no letter, digit or joining sign before or after them.  Only a date may have a time after it.
+VALUE = (rf"(?<![A-Za-z0-9._%+@-])(?:(?:{MAIL}|{PHONE}|{DATE}|{SOCIAL}|{ADDRESS}|{CARD})"
+         rf"(?![A-Za-z0-9_@]|[.-][0-9])|(?:{DATE})(?=[Tt][0-9]{{2}}))")
 
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
 #: The calendar repeats after 400 years, which have 189 * 773 days.
@@ -99,10 +99,8 @@ def _card(value: Column, key: str) -> Column:
 def _phone(value: Column, key: str) -> Column:
     digits = _digits(value)
     own = F.substr(digits, F.length(digits) - 9)
-    parts = permuted(_ints(_number(own, 1, 3) - 200, _number(own, 4, 3) - 200, _number(own, 7, 4)),
-                     _ints(800, 800, 10000), key)
-    new = F.concat((F.get(parts, F.lit(0)) + 200).cast("string"), (F.get(parts, F.lit(1)) + 200).cast("string"),
-                   _padded(F.get(parts, F.lit(2)), 4))
+    parts = permuted(_ints(_number(own, 1, 3), _number(own, 4, 3), _number(own, 7, 4)), _ints(1000, 1000, 10000), key)
+    new = F.concat(_padded(F.get(parts, F.lit(0)), 3), _padded(F.get(parts, F.lit(1)), 3), _padded(F.get(parts, F.lit(2)), 4))
     return _refilled(value, F.concat(F.when(F.length(digits) > 10, "1").otherwise(""), new))
 
 

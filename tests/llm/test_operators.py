@@ -76,6 +76,16 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert got[4].text is None and got[5].text == ""
 
 
+def test_pseudonyms_of_any_area_code_and_of_dates_with_a_time(spark):
+    # invented personal data
+    texts = ["+1 (017) 555-7713", "(212) 055-0147", "2024-02-29T12:00", "2024-02-29", "2024-02-29th"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.with_pseudonyms(frame, "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", got[0]) and re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", got[1])
+    assert got[0] != texts[0] and got[1] != texts[1]
+    assert got[2] == got[3] + "T12:00" and got[3] != texts[3] and got[4] == texts[4]
+
+
 def test_sketches_compare_with_edited_text(spark, docs):
     got = {r.doc_id: r for r in sketches.compare_with_edits(docs, group_bytes=9000).collect()}
     assert len(got) == len(TEXTS)
