@@ -6,11 +6,12 @@ registers of a signature, and each register keeps the shingle that arrives first
 in a register with their probability Jaccard similarity as chance.  A shingle stops as soon as its next
 arrival is later than all registers, so most stop after a few.
 
-Texts that agree in a whole band of registers meet in a bucket.  Each is compared with the bucket's
-first text.  Those that differ from it are dealt anew by one more band and compared with the first
-among themselves, until no two are left together, so no group ever forms all of its pairs.  A pair is linked if the Jaccard similarity of its shingle sets,
-counted exactly, reaches the threshold; linked texts form classes.  Texts with equal words are
-one text throughout.
+Texts that agree in a whole band of registers meet in a bucket.  A pair is linked if the Jaccard
+similarity of its shingle sets, counted exactly, reaches the threshold; linked texts form classes.
+At first each text is compared with one text of its bucket only, a few times over, which joins
+large groups of copies to classes.  Then all pairs of a bucket that are still in different classes are
+compared, so every two texts that meet are compared or known to be of one class, while a group
+of copies doesn't form all of its pairs.  Texts with equal words are one text throughout.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ REGISTERS = 192
 #: texts that share half of their shingles meet in one of 2,000 bands.
 BANDS, BAND_ROWS = 72, 11
 BAND_REGISTERS = np.array([np.random.default_rng(i).choice(REGISTERS, BAND_ROWS, replace=False) for i in range(BANDS)])
+#: Rounds of comparing with one text per bucket before all pairs that are left.
+STAR_ROUNDS = 2
+#: Texts of a bucket that are paired with each other in one row.
+BLOCK_TEXTS = 256
 CHUNK_BYTES = 1 << 20
 
 
@@ -142,6 +147,43 @@ def classes(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _still_open(rows: DataFrame) -> DataFrame:
+    """``rows`` (``bucket, id, class``) of the buckets that hold more than one class."""
+    mixed = rows.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    return rows.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
+def _star_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """``low, high``: every text with one text of its bucket, another one each turn, unless they are of one class."""
+    order = F.struct((F.xxhash64(F.lit(turn), "id") if turn else F.col("id")).alias("order"), "id", "class")
+    centres = rows.groupBy("bucket").agg(F.min(order).alias("centre")).select("bucket", "centre.id", "centre.class").toDF("bucket", "centre", "of")
+    return (rows.join(centres, "bucket").where(F.col("class") != F.col("of"))
+            .select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct())
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """``low, high``: all pairs of texts that share a bucket and are of different classes.
+
+    The texts of a large bucket are dealt to blocks, and every two blocks are paired on their own."""
+    blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n"))
+    dealt = rows.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other")
+    met = dealt.select("bucket", "id", "class", "block", every)
+    one = met.where("block <= other").select("bucket", F.col("block").alias("x"), F.col("other").alias("y"), "id", "class")
+    two = met.where("other <= block").select("bucket", F.col("other").alias("x"), F.col("block").alias("y"),
+                                             F.col("id").alias("id_2"), F.col("class").alias("class_2"))
+    return (one.join(two, ["bucket", "x", "y"]).where((F.col("class") != F.col("class_2")) & ((F.col("x") < F.col("y")) | (F.col("id") < F.col("id_2"))))
+            .select(F.least("id", "id_2").alias("low"), F.greatest("id", "id_2").alias("high")).distinct())
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose shingle sets are similar enough."""
+    one = sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("left"))
+    other = sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("right"))
+    return saved(pairs.join(other, "high").join(one, "low").withColumn("similarity", jaccard("left", "right"))
+                 .where(F.col("similarity") >= similarity).select("low", "high"), "alike")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, n_words`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -152,32 +194,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = saved(signed.groupBy("a", "b").agg(F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys"),
                                                F.first("n_words").alias("n_words")), "texts")
     rows = texts.where("n_words > 0").select("id", F.posexplode("keys").alias("band", "key"))
-    firsts = rows.groupBy("band", "key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_rows = saved(rows.join(firsts, ["band", "key"]), "buckets")
+    shared = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    open_rows = saved(rows.join(shared, ["band", "key"]).select(F.xxhash64("band", "key").alias("bucket"), "id", F.col("id").alias("class")),
+                      "buckets")
     candidates = open_rows.select(F.col("id").alias("doc_id")).distinct()
     sets = saved(docs.mapInArrow(_shingle_sets, "doc_id long, shingles binary").join(candidates, "doc_id", "left_semi")
                  .dropDuplicates(["doc_id"]), "shingles")
-    links, turn = None, 0
-    while True:
-        pairs = saved(open_rows.where("first < id").select("first", "id").distinct(), "pairs")
+    of_class = None
+    for turn in range(STAR_ROUNDS + 1):
+        pairs = saved(_star_pairs(open_rows, turn) if turn < STAR_ROUNDS else _open_pairs(open_rows), "pairs")
         if pairs.isEmpty():
             break
-        one = sets.select(F.col("doc_id").alias("first"), F.col("shingles").alias("left"))
-        other = sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("right"))
-        alike = saved(pairs.join(other, "id").join(one, "first").withColumn("similarity", jaccard("left", "right"))
-                      .where(F.col("similarity") >= similarity).select("first", "id"), "alike")
-        links = alike if links is None else links.unionByName(alike)
-        # what differs from the first text of its bucket goes on among itself, by one more band
-        turn += 1
-        rest = (open_rows.where("first < id").join(alike, ["first", "id"], "left_anti").select("band", "key", "id")
-                .join(texts.select("id", "keys"), "id")
-                .select("id", "band", F.xxhash64("key", F.get("keys", (F.col("band") + turn) % BANDS)).alias("key")))
-        again = rest.groupBy("band", "key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        open_rows = saved(rest.join(again, ["band", "key"]), "buckets")
+        links = _alike(pairs, sets, similarity)
+        if of_class is not None:
+            links = links.unionByName(of_class.where("class < id").select(F.col("class").alias("low"), F.col("id").alias("high")))
+        of_class = saved(classes(links), "classes")
+        if turn < STAR_ROUNDS:
+            open_rows = saved(_still_open(open_rows.drop("class").join(of_class, "id", "left")
+                                          .select("bucket", "id", F.coalesce("class", "id").alias("class"))), "buckets")
     of_text = texts.select("a", "b", "id")
-    if links is not None:
-        of_text = (of_text.join(classes(links.select(F.col("first").alias("low"), F.col("id").alias("high"))), "id", "left")
-                   .select("a", "b", F.coalesce("class", "id").alias("id")))
+    if of_class is not None:
+        of_text = of_text.join(of_class, "id", "left").select("a", "b", F.coalesce("class", "id").alias("id"))
     return signed.join(of_text, ["a", "b"]).select("doc_id", F.col("id").alias("class_id"), "n_words")
 
 

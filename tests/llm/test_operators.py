@@ -108,6 +108,30 @@ def test_near_duplicates_form_classes(spark):
     assert got == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4, 6: 6, 7: 7}
 
 
+def test_near_duplicates_in_families_of_similar_texts(spark):
+    # made up for the test: all texts share most words, and only two by two they are near-duplicates
+    base, rows = text(50, 400).split(), []
+    for i in range(60):
+        random = np.random.default_rng(5000 + i)
+        own = base.copy()
+        for at in random.choice(80, 2, replace=False) * 5:
+            own[at] = f"own{i}"
+        for copy in range(2):
+            new = own.copy()
+            for at in np.random.default_rng(9000 + 2 * i + copy).choice(80, 4, replace=False) * 5 + 2:
+                new[at] = f"copy{i}-{copy}"
+            rows.append((2 * i + copy, " ".join(new)))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(396)} for _, t in rows]
+    of = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and of[i] != of[j]:
+                of = [min(of[i], of[j]) if c in (of[i], of[j]) else c for c in of]
+    assert len(set(of)) > 20
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[i] != c for i, c in enumerate(of)) <= 2
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, text(i, 40) if i % 2 else text(i, 40).replace(" ", "!! "), i % 2) for i in range(400)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
