@@ -70,6 +70,7 @@ class Words:
     starts: np.ndarray   # first byte of each word in data
     ends: np.ndarray     # byte after each word
     bounds: np.ndarray   # words of text i are bounds[i]:bounds[i + 1]
+    text_starts: np.ndarray | None = None  # first byte of each text, and the end of the last
 
     @property
     def counts(self) -> np.ndarray:
@@ -123,4 +124,4 @@ def split_words(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYT
         first[cuts[filled]] = inside[cuts[filled]]
         last[cuts[filled + 1] - 1] = inside[cuts[filled + 1] - 1]
         starts = np.flatnonzero(first)
-        yield Words(i, part, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, cuts))
+        yield Words(i, part, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, cuts), cuts)
