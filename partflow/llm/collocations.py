@@ -1,7 +1,7 @@
 """Collocations: phrases of two to four words that occur together more often than their parts suggest.
 
 Every task counts phrases in a HAT-trie: a shallow trie of word ids whose leaves are hash
-containers of phrase endings.  A container that grows too large bursts into one container for each next word.
+containers of phrase endings.  When a container grows too large, it bursts: next words with many phrases get their own.
 When the trie holds too many phrases, its largest subtrees are spilled whole, each as a sorted run.  The
 runs are dealt to partitions by ranges of phrases, so those with a common start lie together, a very
 frequent start is split, and each partition merges its runs.
@@ -13,6 +13,7 @@ bitmap of fixed size.  It may let others through, which costs time but changes n
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,14 +33,18 @@ MIN_COUNT, MAX_WORDS = 30, 4
 COVERED_PERCENT = 80
 SCALE = 2_000_000
 TOP = 2_000
-#: Entries of a container before it bursts, words on the way to a container at most, and phrases in memory.
-BURST, DEPTH, LIMIT = 4_096, 2, 300_000
+#: Phrases in a container before it bursts, and in all of a task's memory.
+BURST, LIMIT = 4_096, 400_000
+#: Spilled subtrees are written in runs of about so many phrases.
+RUN_ROWS = 50_000
 #: The bitmap of frequent phrases has 2**26 bits (8 MB).
 FILTER_BITS = 26
 CHUNK_BYTES = 1 << 22
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 _IN_WORD = ~_BREAKS
 _IN_WORD[[0x20, 0x09]] = False
 
@@ -47,55 +52,56 @@ _IN_WORD[[0x20, 0x09]] = False
 class HatTrie:
     """Counts of phrases, which are tuples of word ids."""
 
-    def __init__(self, depth: int = 0) -> None:
-        self.depth = depth
+    def __init__(self) -> None:
         self.endings: dict[tuple[int, ...], int] = {}
-        self.next: dict[int, HatTrie] | None = None
+        self.next: dict[int, HatTrie] = {}
+        self.bursts_at = BURST
 
-    def add(self, phrases: Iterable[tuple[int, ...]], counts: Iterable[int]) -> int:
-        """Add to the counts and return how many phrases are new."""
-        new = 0
+    def add(self, phrases: Iterable[tuple[int, ...]], counts: Iterable[int]) -> None:
         for phrase, n in zip(phrases, counts):
             node = self
-            while node.next is not None and phrase:
-                after = node.next.get(phrase[0])
-                if after is None:
-                    after = node.next[phrase[0]] = HatTrie(node.depth + 1)
+            while node.next and phrase and (after := node.next.get(phrase[0])) is not None:
                 node, phrase = after, phrase[1:]
-            known = node.endings.get(phrase, 0)
-            node.endings[phrase] = known + n
-            new += not known
-            if len(node.endings) > BURST and node.depth < DEPTH and node.next is None:
-                node.burst()
-        return new
+            endings = node.endings
+            endings[phrase] = endings.get(phrase, 0) + n
+        self.burst()
 
     def burst(self) -> None:
-        """Deal the container's phrases to new containers, one for each next word."""
-        endings, self.endings, self.next = self.endings, {}, {}
-        self.add(endings, endings.values())
+        """In containers that are too large, give every next word with many phrases a container of its own.
+
+        The other phrases go on to share the container."""
+        for node in self.next.values():
+            node.burst()
+        if len(self.endings) <= self.bursts_at:
+            return
+        starts = Counter(phrase[0] for phrase in self.endings if phrase)
+        many = {word for word, n in starts.items() if n >= BURST // 16}
+        for phrase in [x for x in self.endings if x and x[0] in many]:
+            self.next.setdefault(phrase[0], HatTrie()).endings[phrase[1:]] = self.endings.pop(phrase)
+        self.bursts_at = max(BURST, 2 * len(self.endings))
 
     def phrases(self, start: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], int]]:
         for ending, n in self.endings.items():
             yield start + ending, n
-        for word, node in (self.next or {}).items():
+        for word, node in self.next.items():
             yield from node.phrases((*start, word))
 
     def size(self) -> int:
-        return len(self.endings) + sum(node.size() for node in (self.next or {}).values())
+        return len(self.endings) + sum(node.size() for node in self.next.values())
 
     def cut(self, keep: int) -> Iterator[list[tuple[tuple[int, ...], int]]]:
-        """Take out the largest subtrees until no more than ``keep`` phrases are left."""
-        sizes = {word: node.size() for word, node in (self.next or {}).items()}
-        left = len(self.endings) + sum(sizes.values())
-        if left > keep and self.endings:
-            left -= len(self.endings)
-            endings, self.endings = self.endings, {}
-            yield list(endings.items())
+        """Take out the largest subtrees, or the shared container, until no more than ``keep`` phrases are left."""
+        sizes = {None: len(self.endings)} | {word: node.size() for word, node in self.next.items()}
+        left = sum(sizes.values())
         for word in sorted(sizes, key=sizes.get, reverse=True):
             if left <= keep:
                 break
             left -= sizes[word]
-            yield list(self.next.pop(word).phrases((word,)))
+            if word is None:
+                found, self.endings, self.bursts_at = list(self.endings.items()), {}, BURST
+                yield found
+            else:
+                yield list(self.next.pop(word).phrases((word,)))
 
 
 @dataclass
@@ -113,7 +119,7 @@ def spelled(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -
     data, offsets = text_bytes(texts)
     for i, j in text_chunks(offsets, chunk_bytes):
         part = data[offsets[i]:offsets[j]]
-        part = np.where((part >= 0x41) & (part <= 0x5A), part + 0x20, part).astype(np.uint8)
+        part = _LOWER[part]
         cuts = offsets[i:j] - offsets[i]
         cuts = cuts[cuts < len(part)]
         inside = np.append(_IN_WORD[part], False)
@@ -126,9 +132,9 @@ def spelled(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -
         last = inside[:-1] & ~inside[1:]
         last[cuts[cuts > 0] - 1] = inside[cuts[cuts > 0] - 1]
         ends = np.flatnonzero(last) + 1
-        broken = _BREAKS[part].astype(np.int64)
+        broken = _BREAKS[part].astype(np.int32)
         broken[cuts] += 1  # a new text
-        pieces = np.cumsum(broken)
+        pieces = np.cumsum(broken, dtype=np.int32)
         letters = np.concatenate([[0], np.cumsum(ends - starts)])
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(letters.astype(np.int64)), pa.py_buffer(part[inside[:-1]])]).cast(pa.large_string())
@@ -148,59 +154,112 @@ def _passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def distinct_phrases(ids: np.ndarray, at: np.ndarray, length: int) -> tuple[Iterable[tuple[int, ...]], list[int]]:
-    """Phrases of ``length`` words that start at the places ``at``, each once, and how often it does."""
-    key, size = ids[at], int(ids.max()) + 1
+def distinct_phrases(ids: np.ndarray, at: np.ndarray, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Phrases of ``length`` words that start at the places ``at``, each once, as one array for each word, and their counts."""
+    key, size, shorter = ids[at], int(ids.max()) + 1, []
     for i in range(1, length):
-        key = np.unique(key * size + ids[at + i], return_inverse=True)[1]
-    _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    return zip(*[ids[at[first] + i].tolist() for i in range(length)]), counts.tolist()
+        if i > 1:
+            known, key = np.unique(key, return_inverse=True)
+            shorter.append(known)
+        key = key * size + ids[at + i]
+    found, counts = np.unique(key, return_counts=True)
+    words = []
+    for _ in range(length - 2):
+        words.append(found % size)
+        found = shorter.pop()[found // size]
+    words += [found % size, found // size] if length > 1 else [found]
+    return words[::-1], counts
+
+
+class _Language:
+    """What a task has counted of one language: single words by id, longer phrases in a trie."""
+
+    def __init__(self) -> None:
+        self.ids: dict[str, int] = {}
+        self.singles = np.zeros(1024, dtype=np.int64)
+        self.trie = HatTrie()
+
+    @property
+    def held(self) -> int:
+        return self.trie.size()
+
+    def ids_of(self, vocabulary: pa.Array) -> np.ndarray:
+        ids = self.ids
+        return np.array([ids.setdefault(w, len(ids)) for w in vocabulary.to_pylist()], dtype=np.int64)
+
+    def add(self, ids: np.ndarray, at: np.ndarray, length: int) -> None:
+        if length == 1:
+            counts = np.bincount(ids[at])
+            size = max(len(counts), len(self.singles))
+            self.singles = np.pad(self.singles, (0, 2 * size - len(self.singles))) if size > len(self.singles) else self.singles
+            self.singles[:len(counts)] += counts
+        elif len(at):
+            words, counts = distinct_phrases(ids, at, length)
+            self.trie.add(zip(*[w.tolist() for w in words]), counts.tolist())
+
+    def spill(self, keep: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Sorted runs of phrases and counts, until the trie holds no more than ``keep``."""
+        vocabulary = pa.array(list(self.ids), pa.string())
+        rank = np.empty(len(vocabulary), dtype=np.int64)
+        rank[pc.sort_indices(vocabulary).to_numpy()] = np.arange(len(vocabulary))
+        singles = np.flatnonzero(self.singles)
+        if len(singles) and not keep:
+            singles = singles[np.argsort(rank[singles])]
+            yield vocabulary.take(pa.array(singles)), self.singles[singles]
+            self.singles[:] = 0
+        pending: list[tuple[tuple[int, ...], int]] = []
+        for subtree in self.trie.cut(keep):
+            pending += subtree  # small subtrees share a run
+            if len(pending) >= RUN_ROWS:
+                yield from self._runs(pending, vocabulary, rank)
+                pending = []
+        yield from self._runs(pending, vocabulary, rank)
+
+    @staticmethod
+    def _runs(found: list[tuple[tuple[int, ...], int]], vocabulary: pa.Array, rank: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for length in sorted({len(phrase) for phrase, _ in found}):
+            own = [x for x in found if len(x[0]) == length]
+            words = np.array([phrase for phrase, _ in own], dtype=np.int64).T
+            order = np.lexsort([rank[w] for w in words[::-1]])
+            parts = [vocabulary.take(pa.array(w[order])) for w in words]
+            yield pc.binary_join_element_wise(*parts, " "), np.array([n for _, n in own], dtype=np.int64)[order]
 
 
 def _counter(lengths: tuple[int, ...], known: int, bits, limit: int = LIMIT):
     """A function that counts phrases of ``lengths`` made of frequent phrases of ``known`` words, as sorted runs
     ``lang, phrase, n``.  ``bits`` broadcasts the filter, or is None for single words."""
 
-    def run(lang: str, vocabulary: list[str], found: list[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
-        rows = sorted((" ".join([vocabulary[i] for i in phrase]), n) for phrase, n in found)
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.string()),
-                                           pa.array([r[1] for r in rows], pa.int64())], ["lang", "phrase", "n"])
+    def rows(lang: str, of: _Language, keep: int) -> Iterator[pa.RecordBatch]:
+        for phrases, counts in of.spill(keep):
+            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(phrases), np.int32))),
+                                              phrases, pa.array(counts)], ["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of: dict[str, dict[str, int]] = {}  # by language, the id of every word seen
-        tries: dict[str, HatTrie] = {}
-        held = 0
+        languages: dict[str, _Language] = {}
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                ids_of, trie = words_of.setdefault(lang, {}), tries.setdefault(lang, HatTrie())
-                for words in spelled(texts):
-                    own = np.array([ids_of.setdefault(w, len(ids_of)) for w in words.vocabulary.to_pylist()])[words.ids]
+                for words in spelled(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    of = languages.setdefault(lang, _Language())
+                    own = of.ids_of(words.vocabulary)[words.ids]
+                    frequent = None if bits is None else _passing(bits.value, run_hashes(words.hashes, known))
                     for length in lengths:
-                        n = len(own) - length + 1
-                        good = np.ones(max(0, n), dtype=bool)
+                        n = max(0, len(own) - length + 1)
+                        good = np.ones(n, dtype=bool)
                         for i in range(length - 1):
                             good &= words.joined[i:i + n]
-                        if bits is not None and n > 0:
-                            frequent = _passing(bits.value, run_hashes(words.hashes, known))
-                            for i in range(length - known + 1):
-                                good &= frequent[i:i + n]
-                        held += trie.add(*distinct_phrases(own, np.flatnonzero(good), length))
-                    if held > limit or sum(map(len, words_of.values())) > 4 * limit:
-                        vocabularies = {name: list(known_ids) for name, known_ids in words_of.items()}
-                        everything = sum(map(len, words_of.values())) > 4 * limit
-                        for name, own_trie in tries.items():
-                            keep = 0 if everything else own_trie.size() * limit // (2 * held)
-                            for found in own_trie.cut(keep):
-                                yield run(name, vocabularies[name], found)
-                        if everything:  # ids start anew
-                            words_of, tries = {}, {}
-                            ids_of, trie = words_of.setdefault(lang, {}), tries.setdefault(lang, HatTrie())
-                        held = sum(t.size() for t in tries.values())
-        for name, own_trie in tries.items():
-            vocabulary = list(words_of[name])
-            for found in own_trie.cut(0):
-                yield run(name, vocabulary, found)
+                        for i in range(length - known + 1 if frequent is not None and n else 0):
+                            good &= frequent[i:i + n]
+                        of.add(own, np.flatnonzero(good), length)
+                    held = sum(x.held for x in languages.values())
+                    if sum(len(x.ids) for x in languages.values()) > 4 * limit:
+                        for name, done in languages.items():
+                            yield from rows(name, done, 0)
+                        languages = {}  # ids start anew
+                    elif held > limit:
+                        for name, part in languages.items():
+                            yield from rows(name, part, 1 + part.held * limit // (2 * held))
+        for name, done in languages.items():
+            yield from rows(name, done, 0)
 
     return count
 

@@ -49,7 +49,7 @@ def test_collocations_match_a_plain_version(spark, rows, monkeypatch):
 
 
 def test_small_containers_burst_and_spill_without_losing_counts(monkeypatch):
-    monkeypatch.setattr(collocations, "BURST", 4)
+    monkeypatch.setattr(collocations, "BURST", 32)
     trie, want, got = collocations.HatTrie(), Counter(), Counter()
     for seed in range(30):
         random = np.random.default_rng(seed)
@@ -73,7 +73,8 @@ def test_runs_spilled_early_hold_all_counts(rows):
     for limit in (10, 10**6):
         total = Counter()
         for run in collocations._counter((1, 2), 0, None, limit)(iter([batch, batch])):
-            assert run["phrase"].to_pylist() == sorted(run["phrase"].to_pylist())
+            in_order = [x.split(" ") for x in run["phrase"].to_pylist()]
+            assert in_order == sorted(in_order)
             for lang, phrase, n in zip(*(run[c].to_pylist() for c in ("lang", "phrase", "n"))):
                 total[lang, phrase] += n
         totals.append(total)
