@@ -9,9 +9,11 @@ arrival is later than all registers, so most stop after a few.
 Texts that agree in a whole band of registers meet in a bucket.  A pair is linked if the Jaccard
 similarity of its shingle sets, counted exactly, reaches the threshold; linked texts form classes.
 At first each text is compared with one text of its bucket only, a few times over, which joins
-large groups of copies to classes.  Then all pairs of a bucket that are still in different classes are
-compared, so every two texts that meet are compared or known to be of one class, while a group
-of copies doesn't form all of its pairs.  Texts with equal words are one text throughout.
+large groups of copies to classes.  Texts whose buckets still hold several classes are then compared by
+their rarest shingles: two sets that are alike enough must share one of the rarest of each, so
+texts that have only their common parts in common, such as many edits of one text, never form pairs.
+That loses no link and keeps a group of copies from forming all of its pairs.  Texts with
+equal words are one text throughout.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,9 +40,6 @@ BANDS, BAND_ROWS = 72, 11
 BAND_REGISTERS = np.array([np.random.default_rng(i).choice(REGISTERS, BAND_ROWS, replace=False) for i in range(BANDS)])
 #: Rounds of comparing with one text per bucket before all pairs that are left.
 STAR_ROUNDS = 2
-#: Texts of a bucket that are paired with each other in one row.
-BLOCK_TEXTS = 256
-CHUNK_BYTES = 1 << 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +81,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id``, two hashes of all words, and a key for every band of the signature."""
     for batch in batches:
         ids = batch["doc_id"]
-        for words in split_words(batch["text"], CHUNK_BYTES):
+        for words in split_words(batch["text"]):
             n = len(words.counts)
             shingle, of = shingles(words)
             registers = signatures(shingle, of, n)
@@ -161,18 +160,41 @@ def _star_pairs(rows: DataFrame, turn: int) -> DataFrame:
             .select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct())
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
-    """``low, high``: all pairs of texts that share a bucket and are of different classes.
-
-    The texts of a large bucket are dealt to blocks, and every two blocks are paired on their own."""
-    blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n"))
-    dealt = rows.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other")
-    met = dealt.select("bucket", "id", "class", "block", every)
-    one = met.where("block <= other").select("bucket", F.col("block").alias("x"), F.col("other").alias("y"), "id", "class")
-    two = met.where("other <= block").select("bucket", F.col("other").alias("x"), F.col("block").alias("y"),
-                                             F.col("id").alias("id_2"), F.col("class").alias("class_2"))
-    return (one.join(two, ["bucket", "x", "y"]).where((F.col("class") != F.col("class_2")) & ((F.col("x") < F.col("y")) | (F.col("id") < F.col("id_2"))))
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, class, size, shingle`` for every shingle of a set of ``size`` shingles."""
+    for batch in batches:
+        sets = [np.frombuffer(x, dtype=np.int32) for x in batch["shingles"].to_pylist()]
+        size = np.array([len(x) for x in sets], dtype=np.int32)
+        yield pa.RecordBatch.from_pydict({
+            "id": np.repeat(batch["id"].to_numpy(), size), "class": np.repeat(batch["class"].to_numpy(), size),
+            "size": np.repeat(size, size), "shingle": np.concatenate([np.empty(0, np.int32), *sets])})
+
+
+def _open_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``low, high``: the texts in ``rows`` of different classes that may still be alike.
+
+    With its shingles ordered from rare to common, a set can only reach the similarity with another one that has no
+    fewer shingles if one of its first ``size - 2s / (1 + s) * size + 1`` is among the first ``size - s * size + 1`` of the other."""
+    texts = rows.select("id", "class").distinct().join(sets, F.col("id") == F.col("doc_id")).select("id", "class", "shingles")
+    tokens = saved(texts.mapInArrow(_spread, "id long, class long, size int, shingle int"), "open-shingles")
+    shared = tokens.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_text = Window.partitionBy("id")
+    placed = (tokens.join(shared, "shingle")  # shingles of no other text come first
+              .withColumn("place", F.row_number().over(of_text.orderBy("texts", "shingle")) + F.col("size") - F.count("*").over(of_text)))
+
+    def first(share: float) -> F.Column:
+        return F.col("place") <= F.col("size") - F.ceil(share * F.col("size") - 1e-9) + 1
+
+    rare = saved(placed.where(first(similarity)).withColumn("least", first(2 * similarity / (1 + similarity)))
+                 .select("shingle", "id", "class", "size", "least"), "rare-shingles")
+    # one side of every pair is outside the class that holds most texts with the shingle
+    most = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max_by("class", F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1"))
+    met = rare.join(most.select("shingle", "most"), "shingle")
+    other = met.drop("most").toDF("shingle", "id_2", "class_2", "size_2", "least_2")
+    fits = ((F.col("least") & (F.col("size") <= F.col("size_2")) & (F.col("size") >= similarity * F.col("size_2") - 1e-9))
+            | (F.col("least_2") & (F.col("size_2") <= F.col("size")) & (F.col("size_2") >= similarity * F.col("size") - 1e-9)))
+    return (met.where("class != most").join(other, "shingle").where((F.col("class") != F.col("class_2")) & fits)
             .select(F.least("id", "id_2").alias("low"), F.greatest("id", "id_2").alias("high")).distinct())
 
 
@@ -202,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                  .dropDuplicates(["doc_id"]), "shingles")
     of_class = None
     for turn in range(STAR_ROUNDS + 1):
-        pairs = saved(_star_pairs(open_rows, turn) if turn < STAR_ROUNDS else _open_pairs(open_rows), "pairs")
+        pairs = saved(_star_pairs(open_rows, turn) if turn < STAR_ROUNDS else _open_pairs(open_rows, sets, similarity), "pairs")
         if pairs.isEmpty():
             break
         links = _alike(pairs, sets, similarity)
