@@ -1,11 +1,12 @@
 """Repeated passages: words in any run of 20 that also starts earlier in the corpus.
 
-1. *Confirm phrases.*  Every run of ``WINDOW`` words is represented by one of its phrases of
-   ``PHRASE`` words, chosen by hash, so equal runs choose equal phrases.  Phrases that occur more
-   than once in the corpus are confirmed; a run whose phrase isn't can't be repeated.
-2. *Locate.*  Documents are dealt into blocks.  The phrases confirmed for a block are compiled
-   into an Aho-Corasick automaton over word codes, and all documents of the block are streamed
-   through it.  The runs around the hits are compared over the whole corpus by hash; the
+1. *Confirm phrases.*  Words have codes of one byte, so a phrase of ``PHRASE`` words is spelled by 8 bytes.
+   Every run of ``WINDOW`` words is represented by one of its phrases, chosen by hash, so equal runs
+   choose equal phrases.  Spellings that occur more than once in the corpus are confirmed; a run whose phrase isn't
+   can't be repeated.
+2. *Locate.*  Documents are dealt into blocks.  The spellings confirmed for a block are compiled
+   into an Aho-Corasick automaton, and the codes of all documents of the block are streamed
+   through it; it alone finds the phrases.  The runs around the hits are compared over the whole corpus by hash; the
    earliest start of each is its original.
 3. *Remove.*  The blocks are streamed again, and the words of located runs that aren't originals go.
 
@@ -53,22 +54,22 @@ class Runs:
     def __init__(self, words: Words) -> None:
         self.words = words
         self.hashes = words.hashes()
-        self.phrases = run_hashes(self.hashes, PHRASE)
+        self.codes = (self.hashes >> np.uint64(56)).astype(np.uint8)
+        n = max(0, len(self.codes) - PHRASE + 1)
+        self.phrases = np.zeros(n, dtype=np.uint64)  # spelled by the codes of their words, the first in the lowest byte
+        for i in range(PHRASE):
+            self.phrases |= self.codes[i:i + n].astype(np.uint64) << np.uint64(8 * i)
         text = words.text_of_word()
         self.starts = np.flatnonzero(text[:1 - WINDOW] == text[WINDOW - 1:]) if len(text) >= WINDOW else np.empty(0, np.int64)
         # the least phrase hash within each run, with its place in the low bits: of equal phrases the first
         low = np.uint64((1 << len(self.phrases).bit_length()) - 1)
-        least, width, need = (self.phrases & ~low) | np.arange(len(self.phrases), dtype=np.uint64), 1, WINDOW - PHRASE + 1
+        least, width, need = (mix64(self.phrases) & ~low) | np.arange(len(self.phrases), dtype=np.uint64), 1, WINDOW - PHRASE + 1
         while width < need:
             step = min(width, need - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         self.phrase_at = (least[self.starts] & low).astype(np.int64) if len(self.starts) else np.empty(0, np.int64)
 
-    def codes(self) -> tuple[int, ...]:
-        """A 32-bit code for every word, as the automaton reads them."""
-        return tuple((self.hashes >> np.uint64(32)).tolist())
-
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``phrase, block, n`` for the phrases that represent a run, counted per place in the texts."""
@@ -88,27 +89,17 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _located(docs: pa.Table, phrases: np.ndarray) -> Iterator[tuple[Runs, np.ndarray]]:
-    """Runs of every chunk of ``docs``, and which of them hold a confirmed phrase found by the automaton."""
-    phrases = np.sort(phrases)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    added: set[int] = set()
-    chunks = list(split_words(docs["text"]))
-    for words in chunks:
-        runs = Runs(words)
-        at = np.unique(runs.phrase_at)
-        at = at[np.isin(runs.phrases[at], phrases)]
-        codes = runs.codes()
-        for phrase, i in zip(runs.phrases[at].tolist(), at.tolist()):
-            if phrase not in added:
-                added.add(phrase)
-                automaton.add_word(codes[i:i + PHRASE], 1)
-    if added:
-        automaton.make_automaton()
-    for words in chunks:
+    """Runs of every chunk of ``docs``, and which of them hold one of ``phrases`` (spellings) by the automaton."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    spelled = np.unique(phrases).astype("<u8").tobytes().decode("latin-1")  # one character for each word
+    for i in range(0, len(spelled), PHRASE):
+        automaton.add_word(spelled[i:i + PHRASE])
+    automaton.make_automaton()
+    for words in split_words(docs["text"]):
         runs = Runs(words)
-        hit = np.zeros(len(runs.hashes), dtype=bool)
-        if added and len(runs.hashes):
-            ends = np.fromiter((end for end, _ in automaton.iter(runs.codes())), dtype=np.int64)
+        hit = np.zeros(len(runs.codes), dtype=bool)
+        if spelled and len(runs.starts):
+            ends = np.fromiter((end for end, _ in automaton.iter(runs.codes.tobytes().decode("latin-1"))), dtype=np.int64)
             hit[ends - PHRASE + 1] = True
         yield runs, hit[runs.phrase_at]
 
