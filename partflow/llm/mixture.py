@@ -4,8 +4,8 @@ Every source is an endless stream: its documents in a fixed shuffled order, then
 more.  Streams are cut into blocks of equally many words.  Slot ``i`` of the schedule takes the
 point ``frac(i * golden ratio)``; the source whose share of the unit interval holds
 the point fills the slot with its next block.  Such points are spread so evenly that
-every stretch of the schedule is close to the target weights.  A source that gets fewer
-slots than blocks (by a handful at most) has its last blocks at the end.
+every stretch of the schedule is close to the target weights.  The schedule goes on until every
+source has a slot for each of its blocks; the mix is what stands in the slots.
 
 Positions in streams and ranks of slots are running totals.  They are computed within
 pieces of bounded size and shifted by the totals of earlier pieces, so a source that holds
@@ -85,14 +85,23 @@ def _schedule(blocks: DataFrame) -> DataFrame:
               .withColumn("n", F.sum("n_blocks").over(Window.partitionBy(F.lit(0))))
               .withColumn("end", F.sum("n_blocks").over(upto) / F.col("n"))
               .withColumn("start", (F.sum("n_blocks").over(upto) - F.col("n_blocks")) / F.col("n")))
-    cells = shares.select("source", "start", "end", F.explode(F.sequence(
+    cells = shares.select("source", "n_blocks", "start", "end", F.explode(F.sequence(
         F.floor(F.col("start") * CELLS), F.floor(F.col("end") * CELLS))).alias("cell"))
+
+    def filled(first: int, upto: int, sources: DataFrame) -> DataFrame:
+        points = (spark.range(first, upto).withColumnRenamed("id", "slot").withColumn("point", (F.col("slot") * GOLDEN) % 1.0)
+                  .withColumn("cell", F.floor(F.col("point") * CELLS)))
+        return (points.join(sources, "cell").where((F.col("point") >= F.col("start")) & (F.col("point") < F.col("end")))
+                .select("source", "slot", F.floor(F.col("slot") / PIECE_ROWS).alias("piece")))
+
     slots = int(blocks.agg(F.sum("n_blocks")).first()[0] or 0)
-    points = (spark.range(slots).withColumnRenamed("id", "slot")
-              .withColumn("point", (F.col("slot") * GOLDEN) % 1.0)
-              .withColumn("cell", F.floor(F.col("point") * CELLS)))
-    placed = (points.join(cells, "cell").where((F.col("point") >= F.col("start")) & (F.col("point") < F.col("end")))
-              .select("source", "slot", F.floor(F.col("slot") / PIECE_ROWS).alias("piece")))
+    placed, first = saved(filled(0, slots, cells), "slots"), slots
+    while slots:  # the points are so even that the second or third stretch completes every source
+        have = placed.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("have"))
+        short = cells.join(have, F.col("source").eqNullSafe(F.col("of")), "left").where("coalesce(have, 0) < n_blocks").drop("of", "have")
+        if short.isEmpty():
+            break
+        placed, first = placed.unionByName(saved(filled(first, 2 * first + CELLS, short), "slots")), 2 * first + CELLS
     return running_total(placed, "source", "piece", ["slot"], F.lit(1), "block").select("source", "block", "slot")
 
 
@@ -128,16 +137,16 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float =
     upto_word = F.least("end", (F.col("block") + 1) * block_words)
     slots = schedule.select(F.col("source").alias("of"), F.col("block").alias("nth"), "slot")
     return (cut.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nth")), "left")
-            .select("doc_id", "source", "size", "source_size", "target", "place",
-                    F.when(taken, F.coalesce("slot", F.lit(2**62) + F.col("block"))).alias("slot"),
+            .select("doc_id", "source", "size", "source_size", "target", "place", "slot",
                     "repeat", F.when(taken, from_word - F.col("begin")).otherwise(0).alias("first_word"),
-                    F.when(taken, upto_word - from_word).otherwise(0).alias("n_words")))
+                    F.when(F.col("slot").isNotNull(), upto_word - from_word).otherwise(0).alias("n_words")))
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes: ``doc_id, size, source_size, target, taken``."""
+    """How many words of each document stand in the mix, and from which slot on: ``doc_id, size, source_size, target,
+    taken, first_slot``."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "source", "text")
     sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "word-counts")
     return (mixture(sizes).groupBy("doc_id", "source", "place", "size", "source_size", "target")
-            .agg(F.sum("n_words").alias("taken"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))

@@ -159,17 +159,22 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal values in column ``text`` replaced and a column ``n_replaced`` added.
 
-    Rows and other columns stay; a null text stays null with ``n_replaced`` 0."""
+    Rows and other columns stay, but for one already called ``n_replaced``, which is replaced; a null text stays null
+    with ``n_replaced`` 0."""
+    docs = docs.drop("n_replaced")
+    longest = max(docs.columns, key=len)
+    before, after = f"{longest} before", f"{longest} after"  # names that no column has
     whole = F.col(text)
     may_hold = whole.rlike("[0-9@]")
     old = F.when(may_hold, F.regexp_extract_all(whole, F.lit(f"({VALUE})"), 1))
-    found = docs.withColumn("_old", old).withColumn("_new", F.transform("_old", lambda v: pseudonym(v, key)))
+    found = docs.withColumn(before, old).withColumn(after, F.transform(F.col(f"`{before}`"), lambda v: pseudonym(v, key)))
+    old, new = F.col(f"`{before}`"), F.col(f"`{after}`")
     between = F.split(whole, VALUE, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter(F.zip_with("_old", "_new", lambda a, b: a != b), lambda x: x))
-    return found.select(*[F.when(F.size("_old") > 0, rebuilt).otherwise(whole).alias(text) if c == text
+    rebuilt = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    changed = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x))
+    return found.select(*[F.when(F.size(old) > 0, rebuilt).otherwise(whole).alias(text) if c == text
                           else F.col(f"`{c}`") for c in docs.columns],
-                        F.when(F.size("_old") > 0, changed).otherwise(0).alias("n_replaced"))
+                        F.when(F.size(old) > 0, changed).otherwise(0).alias("n_replaced"))
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,10 +32,14 @@ def _lines(text):
     return F.split(text, "\n", -1)
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
+                      own_share: float = OWN_SHARE, most_pages: float = MOST_PAGES) -> DataFrame:
     """``site, boilerplate`` with the hashes of each site's boilerplate lines, from ``pages`` (``site``, ``text``).
 
-    Pages with equal text count as one.  Blank lines don't count, and a line counts once per
+    The rule is ``max_ratio``: the share of a site's pages that a line may be on.  Three conditions spare texts that
+    were copied with edits: a line must be on ``min_pages`` pages, and the ratio must also hold among the pages with
+    ``own_share`` of text of their own, unless the line is on more than ``most_pages`` of the site.  With
+    ``min_pages=1, own_share=0`` the ratio decides alone.  Pages with equal text count as one.  Blank lines don't count, and a line counts once per
     page, however often it is repeated."""
     lines = F.transform(F.filter(F.array_distinct(_lines(F.col("text"))), lambda x: F.trim(x) != ""),
                         lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
@@ -57,31 +61,34 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
 
     split = (distinct.join(of_site, F.col("site").eqNullSafe(F.col("of")))
              .withColumn("shared", F.filter("lines", lambda x: F.array_contains("common", x["line"]))))
-    proven = (split.where(chars(F.col("shared")) <= (1 - OWN_SHARE) * chars(F.col("lines")))
+    proven = (split.where(chars(F.col("shared")) <= (1 - own_share) * chars(F.col("lines")))
               .select(F.col("site").alias("of"), F.explode("shared.line").alias("proven"))
               .groupBy("of", "proven").agg(F.count("*").alias("own_pages")))
     return (common.join(proven, F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("proven")), "left")
-            .where((F.col("pages") > MOST_PAGES * F.col("total"))
+            .where((F.col("pages") > most_pages * F.col("total"))
                    | ((F.col("own_pages") >= min_pages) & (F.col("own_pages") > max_ratio * F.col("total"))))
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
-    """``pages`` with the boilerplate lines of their site removed from ``text``.
+def drop_boilerplate(pages: DataFrame, site: str = "source", dropped: str | None = None, **rule: float) -> DataFrame:
+    """``pages`` with the boilerplate lines of their site removed from ``text``; ``rule`` is as in :func:`boilerplate_lines`.
 
-    Adds nothing and keeps all other columns and rows.  Pages without a site count as one
-    site; a null text stays null, and a page of boilerplate only becomes empty."""
-    found = saved(boilerplate_lines(pages.select(F.col(site).alias("site"), "text"), max_ratio, min_pages),
-                  "boilerplate")
-    others = [c for c in pages.columns if c != "text"]
-    kept = F.array_join(F.filter(_lines(F.col("page.text")),
-                                 lambda x: ~F.array_contains("found.boilerplate", F.xxhash64(x))), "\n")
-    return (pages.alias("page").join(found.alias("found"), F.col(f"page.{site}").eqNullSafe(F.col("found.site")), "left")
-            .select(*[F.col(f"page.`{c}`") for c in others],
-                    F.when(F.col("found.site").isNull() & F.col("found.boilerplate").isNull(), F.col("page.text"))
-                    .otherwise(kept).alias("text"))
-            .select(*[f"`{c}`" for c in pages.columns]))
+    Keeps all other columns and rows and adds only ``dropped``, if named, with the number of removed lines; a column of
+    that name is replaced.  Pages without a site count as one site; a null text stays null, and a page of
+    boilerplate only becomes empty."""
+    found = saved(boilerplate_lines(pages.select(F.col(site).alias("site"), "text"), **rule), "boilerplate")
+    text = F.col("page.text")
+    known = F.coalesce("found.boilerplate", F.array().cast("array<bigint>"))
+
+    def common(line):
+        return F.array_contains(known, F.xxhash64(line))
+
+    # most pages of most sites have no such line and keep their text as it is
+    count = F.coalesce(F.size(F.filter(_lines(text), common)), F.lit(0))
+    kept = F.when(count > 0, F.array_join(F.filter(_lines(text), lambda x: ~common(x)), "\n")).otherwise(text)
+    columns = [kept.alias("text") if c == "text" else F.col(f"page.`{c}`") for c in pages.columns if c != dropped]
+    return (pages.alias("page").join(found.alias("found"), F.col(f"page.`{site}`").eqNullSafe(F.col("found.site")), "left")
+            .select(*columns, *([F.when(text.isNull(), 0).otherwise(count).alias(dropped)] if dropped else [])))
 
 
 def document_lines_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +97,4 @@ def document_lines_without_boilerplate(spark: SparkSession, tables_dir: str) ->
     ``n_lines`` counts the lines before; a null text has none."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "source", "text")
     count = F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text"))))
-    cleaned = drop_boilerplate(docs.withColumn("n_lines", count))
-    left = F.when(F.col("text").isNull() | ((F.col("text") == "") & (F.col("n_lines") > 1)), 0).otherwise(F.size(_lines(F.col("text"))))
-    return cleaned.select("doc_id", "source", "text", "n_lines", (F.col("n_lines") - left).alias("n_dropped"))
+    return drop_boilerplate(docs.withColumn("n_lines", count), dropped="n_dropped").select("doc_id", "source", "text", "n_lines", "n_dropped")

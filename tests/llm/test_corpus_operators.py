@@ -60,6 +60,30 @@ def test_neighbours_match_brute_force(spark):
     assert got == want
 
 
+def test_neighbours_in_many_lists_and_dimensions(spark):
+    # made up for the test: loose clusters, and a few vectors of another dimension
+    random = np.random.default_rng(8)
+    vectors = random.standard_normal((60, 16))[random.integers(0, 60, 4000)] + 0.7 * random.standard_normal((4000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000 + 20 * i, [float(i), 1.0]) for i in range(3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_vectors(frame, frame.where("vec_id % 20 = 0"), 20, list_rows=100).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    assert [sorted(got.pop(5000 + 20 * i)) for i in range(3)] == [[(1, 5020), (2, 5040)], [(1, 5040), (2, 5000)], [(1, 5020), (2, 5000)]]
+    hits = 0
+    for query, found in got.items():
+        products = vectors @ vectors[query]
+        products[query] = -np.inf
+        hits += len({i for _, i in found} & set(np.argsort(-products)[:20].tolist()))
+    assert len(got) == 200 and hits >= 0.9 * 200 * 20
+
+
+def test_pseudonyms_leave_columns_with_similar_names(spark):
+    frame = spark.createDataFrame([("10.20.30.40", 1, 2, 3)], "text string, _old int, `text before` int, n_replaced int")
+    got = pseudonyms.with_pseudonyms(frame, "key").first()
+    assert got[1:] == (1, 2, 1) and got.text != "10.20.30.40"
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # invented personal data
     values = ["4111 1111 1111 1111", "+1 (212) 555-0147", "10.20.30.40", "2024-02-29", "078-05-1120", "jo.doe7@example.com"]
@@ -149,7 +173,33 @@ def test_mixture_meets_targets(spark):
         own = [r for r in got if r.source == source]
         assert abs(sum(r["sum(n_words)"] for r in own) - own[0].target) <= 1
     assert len(got) == 300 and all(r["sum(n_words)"] <= 2 * r["size"] for r in got)
-
+    assert mixture.mixture(frame.limit(0)).count() == 0
+
+
+def test_targets_match_resharing_in_rounds(spark):
+    sizes = {"a": 10, "b": 1000, "c": 300, "d": 5, "e": 0, None: 700}
+    frame = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    weights = dict(zip(sizes, (5, 2, 1, 5, 2, 1)))
+    want, open_sources = {}, set(sizes)
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(want.values())
+        level = left / sum(weights[s] for s in open_sources)
+        above = {s for s in open_sources if weights[s] * level > 2 * sizes[s]}
+        if not above:
+            break
+        want |= {s: 2 * sizes[s] for s in above}
+        open_sources -= above
+    want |= {s: weights[s] * level for s in open_sources}
+    got = {r.source: r.target for r in mixture.source_targets(frame).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_every_block_of_a_tiny_source_has_a_slot(spark):
+    rows = [(0, "tiny", 3)] + [(i, "large", 1000) for i in range(1, 60)]
+    got = mixture.mixture(spark.createDataFrame(rows, "doc_id long, source string, size long"), block_words=8)
+    assert got.where("n_words > 0 AND slot IS NULL").count() == 0
+    assert got.groupBy("slot").agg({"source": "min", "n_words": "sum"}).where("`sum(n_words)` > 8").count() == 0
+    assert got.where("source = 'tiny'").agg({"n_words": "sum"}).first()[0] == 6
 
 def test_bpe_matches_tiktoken_and_round_trips():
     tiktoken = pytest.importorskip("tiktoken")
@@ -185,6 +235,32 @@ def test_small_sites_lose_their_footer(spark):
     assert {r.text for r in site_lines.drop_boilerplate(frame).collect()} == {f"own line {i}" for i in range(9)}
 
 
+def test_pages_of_boilerplate_only_count_all_their_lines(spark, tmp_path):
+    texts = [f"own line {i}, which is long enough\nmenu" for i in range(20)] + ["menu", "menu\n", "\nmenu\nmenu", "", None]
+    frame = spark.createDataFrame([(i, t, "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_dropped int")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in site_lines.document_lines_without_boilerplate(spark, str(tmp_path)).collect()}
+    want = {}
+    for i, t in enumerate(texts):
+        lines = [] if t is None else t.split("\n")
+        want[i] = (None if t is None else "\n".join(x for x in lines if x != "menu"), len(lines), lines.count("menu"))
+    assert got == want
+    assert site_lines.drop_boilerplate(frame.limit(0)).count() == 0
+
+
+def test_the_ratio_alone_decides_without_the_other_conditions(spark):
+    random, lines = np.random.default_rng(4), [f"line {i}" for i in range(30)]
+    rows = [(i, "\n".join(random.choice(lines, 4)), "ab"[i % 2]) for i in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {}
+    for site in "ab":
+        pages = {t for _, t, s in rows if s == site}
+        common = {x for x in lines if sum(x in t.split("\n") for t in pages) > 0.15 * len(pages)}
+        want |= {i: "\n".join(x for x in t.split("\n") if x not in common) for i, t, s in rows if s == site}
+    got = site_lines.drop_boilerplate(frame, max_ratio=0.15, min_pages=1, own_share=0).collect()
+    assert {r.doc_id: r.text for r in got} == want and len(set(want.values())) > 20
+
+
 def test_url_rules_match_brute_force(spark):
     urls = [None, "", "no-scheme.com/en/", "http://com", "http://com/", "https://WWW.Example.com/en/x?q", "http://example.com/en/",
             "http://a.example.com/en/1#t", "http://a.net/es/", "http://a.net/e", "http://xcom/en/", "http://b.com/en/", "http://b.com/en/"]
