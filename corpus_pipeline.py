@@ -32,14 +32,15 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: each time that it takes at least half of their words.
+    """Documents in the order of the mix's schedule, as often as it takes them: each time that it takes at least half of
+    their words.
 
-    Only the last document of a source is ever taken in part."""
+    Only the last document of a source is ever taken in part.  A document stands where its first words do."""
     sizes = saved(docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")), "word-counts")
-    taken = (mixture.mixture(sizes).groupBy("doc_id", "place", "repeat", "size").agg(F.sum("n_words").alias("n"))
-             .where("n > 0 AND 2 * n >= size").groupBy("doc_id").agg(F.countDistinct("repeat").alias("times")))
-    return (docs.join(taken, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-            .select(docs.columns))
+    taken = (mixture.mixture(sizes).groupBy("doc_id", "place", "repeat", "size").agg(F.sum("n_words").alias("n"), F.min("slot").alias("slot"))
+             .where("n > 0 AND 2 * n >= size").groupBy(F.col("doc_id").alias("taken id"), "repeat").agg(F.min("slot").alias("mix slot")))
+    return (docs.join(saved(taken, "taken"), F.col("doc_id") == F.col("taken id"))
+            .repartitionByRange("mix slot", "doc_id").sortWithinPartitions("mix slot", "doc_id").select(docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
