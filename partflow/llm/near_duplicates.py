@@ -173,8 +173,8 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _open_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``low, high``: the texts in ``rows`` of different classes that may still be alike.
 
-    With its shingles ordered from rare to common, a set can only reach the similarity with another one that has no
-    fewer shingles if one of its first ``size - 2s / (1 + s) * size + 1`` is among the first ``size - s * size + 1`` of the other."""
+    Sets of ``a`` and ``b`` shingles are only alike if they share ``t = s / (1 + s) * (a + b)``.  With all shingles ordered
+    from rare to common, one of the first ``a - t + 1`` of one set must then be among the first ``b - t + 1`` of the other."""
     texts = rows.select("id", "class").distinct().join(sets, F.col("id") == F.col("doc_id")).select("id", "class", "shingles")
     tokens = saved(texts.mapInArrow(_spread, "id long, class long, size int, shingle int"), "open-shingles")
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -182,18 +182,16 @@ def _open_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     placed = (tokens.join(shared, "shingle")  # shingles of no other text come first
               .withColumn("place", F.row_number().over(of_text.orderBy("texts", "shingle")) + F.col("size") - F.count("*").over(of_text)))
 
-    def first(share: float) -> F.Column:
-        return F.col("place") <= F.col("size") - F.ceil(share * F.col("size") - 1e-9) + 1
-
-    rare = saved(placed.where(first(similarity)).withColumn("least", first(2 * similarity / (1 + similarity)))
-                 .select("shingle", "id", "class", "size", "least"), "rare-shingles")
+    # no set that is alike has fewer than s * size shingles
+    rare = saved(placed.where(F.col("place") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1)
+                 .select("shingle", "id", "class", "size", "place"), "rare-shingles")
     # one side of every pair is outside the class that holds most texts with the shingle
     most = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
             .agg(F.max_by("class", F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1"))
     met = rare.join(most.select("shingle", "most"), "shingle")
-    other = met.drop("most").toDF("shingle", "id_2", "class_2", "size_2", "least_2")
-    fits = ((F.col("least") & (F.col("size") <= F.col("size_2")) & (F.col("size") >= similarity * F.col("size_2") - 1e-9))
-            | (F.col("least_2") & (F.col("size_2") <= F.col("size")) & (F.col("size_2") >= similarity * F.col("size") - 1e-9)))
+    other = met.drop("most").toDF("shingle", "id_2", "class_2", "size_2", "place_2")
+    least = F.ceil(similarity / (1 + similarity) * (F.col("size") + F.col("size_2")) - 1e-9)
+    fits = (F.col("place") <= F.col("size") - least + 1) & (F.col("place_2") <= F.col("size_2") - least + 1)
     return (met.where("class != most").join(other, "shingle").where((F.col("class") != F.col("class_2")) & fits)
             .select(F.least("id", "id_2").alias("low"), F.greatest("id", "id_2").alias("high")).distinct())
 
