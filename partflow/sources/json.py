@@ -17,6 +17,9 @@ from partflow.functions.paths import decode_file_uri, dt_of_path
 from partflow.schemas import SEGMENTS
 from partflow.sources.text import read_text_lines
 
+#: stands in an object that is appended to every line while it is parsed; it has to come out as that object
+_END_MARK = "end of line 5d0c1f7a"
+
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Profiles are first bound with every scalar as text, then converted with
@@ -59,13 +62,16 @@ def bind_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def _with_parsed(lines: DataFrame, line_col: str, schema: T.StructType) -> DataFrame:
     """``lines`` with ``_parsed``, the line's JSON object bound to ``schema``; NULL for any other line.
 
-    As the first element of a list, followed by an empty object, a line is read to its end, so text or
-    further objects after the first one are noticed.  A field of another type than declared is NULL and
+    As the first element of a list, followed by an object with a mark, a line is read to its end, so text,
+    brackets or further objects after the first one are noticed.  A field of another type than declared is NULL and
     leaves the others as they are.  Exploding a list of one keeps every row and parses it once: filters on
     the fields stay above it instead of each taking a copy of the parse into the scan."""
-    listed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit(",{}]")), T.ArrayType(schema), _PARSE_OPTIONS)
+    first_field = schema.fields[0].name
+    listed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',{{"{first_field}":"{_END_MARK}"}}]')),
+                         T.ArrayType(schema), _PARSE_OPTIONS)
+    whole = (F.size("_listed") == 2) & (F.get("_listed", 1)[first_field] == _END_MARK)
     return (lines.select("*", F.explode_outer(F.array(listed)).alias("_listed"))
-            .withColumn("_parsed", F.when(F.size("_listed") == 2, F.get("_listed", 0))).drop("_listed"))
+            .withColumn("_parsed", F.when(whole, F.get("_listed", 0))).drop("_listed"))
 
 
 def parse_segment_lines(lines: DataFrame, line_col: str = "line",
