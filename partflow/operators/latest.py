@@ -9,6 +9,7 @@ batches in any order, yields the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,115 +28,66 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
               .select(*keys, *[F.col(f"_w.{p}").alias(p) for p in payload]))
 
 
-#: file that marks a segment as complete; a writer's own marker depends on the session's settings
-COMMITTED = "_COMMITTED"
-
-
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's path object and its file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def table_segments(spark: SparkSession, root: str, committed_only: bool = True) -> list[tuple[int, str, str]]:
-    """Segments ``s=<n>-<kind>`` below ``root`` as (number, kind, path), oldest first; by default only
-    those marked as complete."""
-    folder, fs = _file_system(spark, root)
-    if not fs.exists(folder):
-        return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if not name.startswith("s=") or "-" not in name:
-            continue
-        number, kind = name[2:].split("-", 1)
-        if not committed_only or fs.exists(_file_system(spark, f"{root}/{name}/{COMMITTED}")[0]):
-            found.append((int(number), kind, f"{root}/{name}"))
-    return sorted(found)
+class Snapshots:
+    """Whole copies of a small set of tables below ``root``, the newest of which counts.
+
+    A copy is written under another name and moved into place when it is complete, so readers never see a part of
+    it and a job that dies on the way changes nothing.  Of the copies that this object wrote, the last two are kept."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        self._own: list[str] = []
+
+    def newest(self) -> int:
+        """Number of the newest copy; 0 before the first."""
+        folder, fs = _file_system(self.spark, self.root)
+        names = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max([int(name.removeprefix("snapshot-")) for name in names if name.startswith("snapshot-")], default=0)
 
+    def read(self, name: str) -> DataFrame | None:
+        """One table of the newest copy, or None before the first."""
+        number = self.newest()
+        return self.spark.read.parquet(f"{self.root}/snapshot-{number}/{name}") if number else None
 
-def commit_segment(spark: SparkSession, path: str) -> None:
-    """Mark a fully written segment as part of its table."""
-    marker, fs = _file_system(spark, f"{path}/{COMMITTED}")
-    fs.create(marker, False).close()
+    def write(self, tables: dict[str, DataFrame]) -> None:
+        """Write a new copy.  The tables may be computed from those of the newest one."""
+        written = f"{self.root}/writing-{uuid.uuid4().hex}"
+        for name, table in tables.items():
+            table.write.parquet(f"{written}/{name}")
+        path = f"{self.root}/snapshot-{self.newest() + 1}"
+        source, fs = _file_system(self.spark, written)
+        if not fs.rename(source, _file_system(self.spark, path)[0]):
+            raise RuntimeError(f"could not move {written} to {path}")
+        self._own.append(path)
+        if len(self._own) > 2:
+            fs.delete(_file_system(self.spark, self._own.pop(0))[0], True)
 
 
 class KeyedTable:
-    """A table kept one row per key, merged batch by batch (merge on read).
-
-    Below ``root`` the table is a sequence of committed segments
-    ``s=<n>-full`` (a compacted copy of the whole table) and ``s=<n>-delta``
-    (one merged batch, already reduced to its newest row per key).  A merge
-    writes only its batch, so its cost follows the batch, not the table.
-    Reading takes the newest row per key over the latest full segment and the
-    deltas after it; every ``compact_every`` deltas a new full segment is
-    written.  Because the newest row per key is an associative, idempotent
-    choice, replaying a batch or merging batches in any order leaves the same
-    table.  A segment counts only once it is marked as complete, so a
-    job that dies mid-merge leaves the table as it was.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 order: Sequence[str], payload: Sequence[str], compact_every: int = 8,
-                 partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order)
-        self.payload = list(payload)
-        self.compact_every = compact_every
-        # key columns to lay segments out by, so reads filtered on them prune files
-        self.partition_by = list(partition_by)
-
-    @property
-    def columns(self) -> list[str]:
-        return list(dict.fromkeys(self.keys + self.order + self.payload))
-
-    def _segments(self, committed_only: bool = True) -> list[tuple[int, str, str]]:
-        return table_segments(self.spark, self.root, committed_only)
-
-    def _live(self) -> list[tuple[int, str, str]]:
-        segments = self._segments()
-        fulls = [i for i, seg in enumerate(segments) if seg[1] == "full"]
-        return segments[fulls[-1]:] if fulls else segments
+    """A table with one row per key, the newest, into which batches are merged.
+
+    Each merge writes the merged table anew.  Because the newest row per key is an associative, idempotent choice,
+    merging a batch twice, or batches in any order, leaves the same table."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]):
+        self.snapshots = Snapshots(spark, root)
+        self.keys, self.order = list(keys), list(order)
+        self.columns = list(dict.fromkeys([*keys, *order, *payload]))
 
     def read(self) -> DataFrame | None:
         """The current table, or None before the first merge."""
-        live = self._live()
-        if not live:
-            return None
-        frames = [self.spark.read.parquet(path).select(*self.columns) for _, _, path in live]
-        if len(frames) == 1:
-            return frames[0]
-        union = frames[0]
-        for frame in frames[1:]:
-            union = union.unionByName(frame)
-        return newest_per_key(union, self.keys, self.order, self.columns[len(self.keys):])
-
-    def _write(self, df: DataFrame, kind: str) -> None:
-        # numbers skip folders of failed writes too; those are never read
-        segments = self._segments(committed_only=False)
-        number = segments[-1][0] + 1 if segments else 1
-        writer = df.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        target = f"{self.root}/s={number:09d}-{kind}"
-        writer.parquet(target)
-        commit_segment(self.spark, target)
+        return self.snapshots.read("rows")
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch (columns: keys, order, payload) and return the table."""
-        reduced = newest_per_key(batch.select(*self.columns), self.keys, self.order,
-                                 self.columns[len(self.keys):])
-        self._write(reduced, "delta" if self._segments() else "full")
-        deltas = [seg for seg in self._live() if seg[1] == "delta"]
-        if len(deltas) >= self.compact_every:
-            self._write(self.read(), "full")
-        return self.read()
-
-    def compact(self) -> DataFrame:
-        """Write the current table as a full segment and return it."""
-        current = self.read()
+        rows, current = batch.select(*self.columns), self.read()
         if current is not None:
-            self._write(current, "full")
+            rows = current.unionByName(rows)
+        self.snapshots.write({"rows": newest_per_key(rows, self.keys, self.order, self.columns[len(self.keys):])})
         return self.read()

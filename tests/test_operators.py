@@ -118,10 +118,10 @@ def test_minhash_pairs_find_near_duplicates(spark):
     assert all(exact[p] >= 0.2 for p in got)
 
 
-def test_keyed_table_compaction_keeps_the_newest_rows(spark, tmp_path):
+def test_keyed_table_keeps_the_newest_rows_and_two_copies(spark, tmp_path):
     rnd = random.Random(11)
     rows = [(f"k{rnd.randrange(20)}", rnd.randrange(1000), f"v{i}") for i in range(300)]
-    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"])
     for start in range(0, 300, 50):
         table.merge(spark.createDataFrame(rows[start:start + 50], "key string, o int, v string"))
     want = {}
@@ -130,16 +130,15 @@ def test_keyed_table_compaction_keeps_the_newest_rows(spark, tmp_path):
             want[key] = (o, v)
     got = {r.key: (r.o, r.v) for r in table.read().collect()}
     assert {k: o for k, (o, _) in got.items()} == {k: o for k, (o, _) in want.items()}
-    kinds = [kind for _, kind, _ in table._segments()]
-    assert kinds.count("full") >= 2 and kinds[0] == "full"
+    assert sorted(x.name for x in (tmp_path / "t").iterdir()) == ["snapshot-5", "snapshot-6"]
 
 
-def test_keyed_table_ignores_an_uncommitted_segment(spark, tmp_path):
+def test_keyed_table_ignores_an_incomplete_copy(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["key"], ["o"], ["v"])
     table.merge(spark.createDataFrame([("k", 1, "a")], "key string, o int, v string"))
-    # a folder left behind by a write that died before committing
-    (tmp_path / "t" / "s=000000002-delta").mkdir()
-    (tmp_path / "t" / "s=000000002-delta" / "part-0.parquet").write_bytes(b"partial")
+    # a folder left behind by a write that died on the way
+    (tmp_path / "t" / "writing-0" / "rows").mkdir(parents=True)
+    (tmp_path / "t" / "writing-0" / "rows" / "part-0.parquet").write_bytes(b"partial")
     table.merge(spark.createDataFrame([("k", 2, "b")], "key string, o int, v string"))
     assert [(r.key, r.o, r.v) for r in table.read().collect()] == [("k", 2, "b")]
 
@@ -151,7 +150,7 @@ def test_filters_on_substrings_and_presence(spark):
     assert sorted(r.t for r in filter_not_null(df, "s").collect()) == ["A.B", "a.b"]
 
 
-def test_keyed_table_counts_segments_of_sessions_without_success_files(spark, tmp_path):
+def test_keyed_table_works_in_sessions_without_success_files(spark, tmp_path):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
