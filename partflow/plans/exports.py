@@ -2,13 +2,11 @@
 
 An export has two phases:
 
-1. **Stage.**  The lines are made once and saved, then Spark's partitioned text
-   writer lays them out as ``<stage>/<key>=<value>/part-*`` in a run-private
-   folder, range-partitioned and sorted by (key, line), so a large key is
-   written by several tasks.  The destination is never written by this phase.
-2. **Publish.**  The staged files are listed (without reading them), matched
-   to their target names, checked for clashes and copied byte for byte in
-   parallel (see ``partflow.sinks.files.publish_files``).
+1. **Stage.**  The lines are made once and saved, then range-partitioned and sorted by (key, line), so a
+   large key is shared by several tasks.  Each task writes its keys' lines as files of one run-private
+   folder (``partflow.sinks.files.write_files_by_key``).  The destination is never written by this phase.
+2. **Publish.**  The files are matched to their target names, checked for clashes and
+   copied byte for byte in parallel (see ``partflow.sinks.files.publish_files``).
 
 Status tables are written once and read back, so reports never re-run a copy.
 """
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from partflow.functions.lines import export_target, segment_line
 from partflow.functions.paths import decode_file_uri, dt_of_path
 from partflow.session import new_run_dir
-from partflow.sinks.files import publish_files, raise_if_failed, read_files_by_name, write_partitioned_text
+from partflow.sinks.files import publish_files, raise_if_failed, read_files_by_name, write_files_by_key, write_partitioned_text
 from partflow.sources.files import has_subfolder, list_staged_files
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
@@ -79,36 +77,20 @@ def request_targets(requests: DataFrame) -> DataFrame:
             .distinct())
 
 
-def stage_lines(rows: DataFrame, keys: list[str], stage_dir: str,
-                compression: str | None = "gzip", tasks: int | None = None) -> None:
-    """Write each key's ``data`` lines, sorted ascending, as one or more parts.
+def in_order(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """``keys..., data`` with every partition a sorted slice of the order by (keys, line).
 
-    Range partitioning on (keys, line) gives every task a contiguous slice of
-    the global order, sampled so slices are of similar size: a key holding a
-    large share of the rows is spread over many tasks, each writing and
-    compressing one sorted part; small keys share a task.  A part's number is
-    its task's partition index, so parts in number order are the key's lines
-    in order."""
-    if tasks is None:
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-    ordered = (rows.select(*keys, "data")
-               .repartitionByRange(tasks, *keys, "data")
-               .sortWithinPartitions(*keys, "data"))
-    write_partitioned_text(ordered, stage_dir, keys, compression=compression)
+    Slices are sampled to be of similar size: a key holding a large share of the rows is spread over many
+    tasks, small keys share one.  Partitions in number order hold a key's lines in order."""
+    return (rows.select(*keys, "data").repartitionByRange(tasks, *keys, "data")
+            .sortWithinPartitions(*keys, "data"))
 
 
-def staged_parts(spark: SparkSession, stage_dir: str, keys: list[str]) -> DataFrame:
-    """Staged files with their part number (the writing task's partition)."""
-    listing = list_staged_files(spark, stage_dir, keys)
-    return listing.withColumn(
-        "part", F.regexp_extract(F.col("path"), r"/part-(\d+)[^/]*$", 1).cast("int"))
+def save_counted(rows: DataFrame, keys: list[str], run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Save ``rows`` in ``run_dir`` and return them in order (see :func:`in_order`), with ``keys..., n_lines``.
 
-
-def stage_counted(rows: DataFrame, keys: list[str], run_dir: str, compression: str | None = "gzip") -> DataFrame:
-    """Stage ``rows`` in ``<run_dir>/stage`` and return ``keys..., n_lines``.
-
-    The rows are saved first, so the input is parsed once however often its lines are read after
-    that: to count them, to sample the ranges and to write them.  Their size sets the number of tasks."""
+    So the input is parsed once however often its lines are read after that: to count them, to sample
+    the ranges and to write them.  Their size sets the number of tasks."""
     spark = rows.sparkSession
     rows.select(*keys, "data").write.parquet(f"{run_dir}/lines")
     lines = spark.read.schema(rows.select(*keys, "data").schema).parquet(f"{run_dir}/lines")
@@ -116,9 +98,8 @@ def stage_counted(rows: DataFrame, keys: list[str], run_dir: str, compression: s
      .write.parquet(f"{run_dir}/counts"))
     counts = spark.read.parquet(f"{run_dir}/counts")
     n_bytes = counts.agg(F.sum("n_bytes")).first()[0] or 0
-    stage_lines(lines, keys, f"{run_dir}/stage", compression,
-                max(spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES)))
-    return counts.select(*keys, "n_lines")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n_bytes // TASK_BYTES))
+    return in_order(lines, keys, tasks), counts.select(*keys, "n_lines")
 
 
 def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], dest_root: str,
@@ -130,17 +111,20 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
 
     Target names come either from ``names`` (``keys..., target``; keys
     without lines are reported ``missing``) or from ``target``, an expression
-    over the keys.  Returns one row per target: ``target``, the keys,
+    over the keys.  Two keys with one target raise.  Returns one row per target: ``target``, the keys,
     ``n_lines`` and ``status`` (``ok``, ``missing``, ``failed``), also left in
     ``<run_dir>/status``; with ``on_error='raise'`` a failed copy raises after
     that.  Without failures the staged copy, which this run created, is then
     removed unless ``keep_staging``.
     """
-    counts = stage_counted(rows, keys, run_dir, compression)
+    ordered, counts = save_counted(rows, keys, run_dir)
     if names is None:
         names = counts.select(*keys).withColumn("target", target)
-    manifest = (staged_parts(spark, f"{run_dir}/stage", keys).join(names, on=keys)
-                .select(F.col("path").alias("source"), "target", "part"))
+    clashes = names.distinct().groupBy("target").count().where("count > 1").limit(5).collect()
+    if clashes:
+        raise ValueError(f"several keys compete for one target: {', '.join(r.target for r in clashes)}")
+    parts = write_files_by_key(ordered, keys, f"{run_dir}/stage", f"{run_dir}/parts", compression)
+    manifest = parts.join(names, on=keys).select("source", "target", "part")
     published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error="warn")
     status = (names.join(counts, on=keys, how="left")
               .join(published.select("target", F.col("status").alias("_copy")), on="target",
@@ -271,7 +255,8 @@ def staged_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "export_requests")
     rows, _ = requested_rows(lines, requests)
     run = new_run_dir(spark, "staged-manifest")
-    counts = stage_counted(rows, ["customer_id", "day"], run)
+    ordered, counts = save_counted(rows, ["customer_id", "day"], run)
+    write_partitioned_text(ordered, f"{run}/stage", ["customer_id", "day"])
     files = (list_staged_files(spark, f"{run}/stage", ["customer_id", "day"])
              .groupBy("customer_id", "day")
              .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("bytes")))

@@ -40,6 +40,69 @@ def write_partitioned_text(df: DataFrame, root: str, partition_by: Sequence[str]
     writer.text(root)
 
 
+def _write_key_files(keys: Sequence[str], stage_dir: str, compression: str | None):
+    """A function that writes one file for every run of rows with equal ``keys`` and reports it."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import uuid
+
+        import pyarrow.compute as pc
+        from pyarrow import fs as pafs
+        from pyspark import TaskContext
+
+        fs, folder = pafs.FileSystem.from_uri(to_pyarrow_uri(stage_dir))
+        part, own = TaskContext.get().partitionId(), uuid.uuid4().hex  # another attempt writes other files
+        suffix = ".gz" if compression == "gzip" else ""
+        current, stream, done = None, None, []
+
+        def close() -> None:
+            if stream is not None:
+                stream.close()
+                done.append((*current, part, f"{stage_dir}/{own}-{len(done)}{suffix}"))
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            lines = pc.binary_join_element_wise(batch["data"].cast(pa.large_string()), pa.scalar("", pa.large_string()),
+                                                pa.scalar("\n", pa.large_string()))
+            ends, text = lines.buffers()[1], lines.buffers()[2]
+            ends = memoryview(ends).cast("q")
+            starts = [0]
+            if len(batch) > 1:
+                same = [pc.equal(batch[k].slice(1), batch[k].slice(0, len(batch) - 1)) for k in keys]
+                all_same = same[0]
+                for other in same[1:]:
+                    all_same = pc.and_(all_same, other)
+                starts += [i + 1 for i in pc.indices_nonzero(pc.invert(all_same)).to_pylist()]
+            for first, last in zip(starts, [*starts[1:], len(batch)]):
+                key = tuple(batch[k][first].as_py() for k in keys)
+                if key != current:
+                    close()
+                    current = key
+                    stream = fs.open_output_stream(f"{folder}/{own}-{len(done)}{suffix}", compression=compression)
+                stream.write(text.slice(ends[first], ends[last] - ends[first]))
+        close()
+        columns = list(zip(*done)) or [()] * (len(keys) + 2)
+        kinds = [pa.string()] * len(keys) + [pa.int32(), pa.string()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*keys, "part", "source"])
+
+    return write
+
+
+def write_files_by_key(ordered: DataFrame, keys: Sequence[str], stage_dir: str, report_dir: str,
+                       compression: str | None = "gzip") -> DataFrame:
+    """Write the ``data`` lines of ``ordered``, whose partitions are sorted by ``keys`` (strings, never NULL), as one file per
+    key and partition straight into the folder ``stage_dir``.
+
+    Returns ``keys..., part, source``: the partition and the file, one row each, kept in ``report_dir``.  Only files of
+    successful tasks are reported, so repeated tasks do no harm."""
+    jvm = ordered.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(stage_dir)
+    folder.getFileSystem(ordered.sparkSession.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    schema = ", ".join([*(f"`{k}` string" for k in keys), "part int", "source string"])
+    ordered.select(*keys, "data").mapInArrow(_write_key_files(list(keys), stage_dir, compression), schema).write.parquet(report_dir)
+    return ordered.sparkSession.read.schema(schema).parquet(report_dir)
+
+
 def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Assemble each target from its parts, byte for byte and in part order;
     runs inside executor tasks on rows sorted by (target, part)."""

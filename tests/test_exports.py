@@ -3,6 +3,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from partflow.plans.exports import (keyed_record_lines, run_direct_export, run_file_per_key,
                                     run_staged_export)
@@ -70,7 +71,8 @@ def test_two_staged_files_for_one_target_are_refused(spark):
 
 
 def test_hot_target_is_staged_in_parts_and_delivered_whole(spark, tmp_path):
-    from partflow.plans.exports import read_delivered_lines, staged_parts
+    from partflow.plans.exports import in_order, read_delivered_lines, requested_rows
+    from partflow.sinks.files import write_files_by_key
     # invented ids: one customer with many lines, one with few
     hot = [("dt=2026-03-04/h.json", '{"customerId":"big","userId":"u%05d","segments":[%d]}' % (i, i))
            for i in range(3000)]
@@ -84,11 +86,12 @@ def test_hot_target_is_staged_in_parts_and_delivered_whole(spark, tmp_path):
     assert {r.target: r.n_lines for r in status.collect()} == {
         "p/dt=20260304/s-big-user.tsv.gz": 3000, "p/dt=20260304/s-small-user.tsv.gz": 5}
     assert not (next((tmp_path / "stage").iterdir()) / "stage").exists()
-    from partflow.plans.exports import requested_rows, stage_lines
+    keys, folder = ["customer_id", "day"], str(tmp_path / "parts")
     rows, _ = requested_rows(lines, reqs)
-    stage_lines(rows, ["customer_id", "day"], str(tmp_path / "parts"))
-    parts = staged_parts(spark, str(tmp_path / "parts"), ["customer_id", "day"])
-    assert parts.where("customer_id = 'big'").count() > 1
+    parts = write_files_by_key(in_order(rows, keys, 4), keys, folder, str(tmp_path / "report")).orderBy("customer_id", "part").collect()
+    assert [r.customer_id for r in parts].count("big") > 1 and len({r.source for r in parts}) == len(parts) == len(list((tmp_path / "parts").glob("*.gz")))
+    joined = b"".join(gzip.open(r.source).read() for r in parts if r.customer_id == "big")
+    assert joined.decode().splitlines() == sorted(f"u{i:05d}\t{i}" for i in range(3000))
     with gzip.open(dest / "p/dt=20260304/s-big-user.tsv.gz", "rt", encoding="utf-8") as fh:
         content = fh.read().splitlines()
     assert content == sorted(f"u{i:05d}\t{i}" for i in range(3000))
@@ -97,6 +100,14 @@ def test_hot_target_is_staged_in_parts_and_delivered_whole(spark, tmp_path):
     assert got == list(enumerate(content))
 
 
+def test_two_keys_with_one_target_are_refused(spark, tmp_path):
+    from partflow.plans.exports import stage_and_publish
+    rows = spark.createDataFrame([("a", "x"), ("b", "y")], "key string, data string")
+    with pytest.raises(ValueError, match="same.txt"):
+        stage_and_publish(spark, rows, ["key"], str(tmp_path / "dest"), str(tmp_path / "run"), target=F.lit("same.txt"))
+    assert not (tmp_path / "dest").exists()
+
+
 def test_failed_copy_is_reported_then_raised(spark, tmp_path):
     lines = spark.createDataFrame(LINES, "path string, line string")
     reqs = requests(spark, [(1, "cid1", dt.date(2026, 3, 4), "1", "p")])
