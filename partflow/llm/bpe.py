@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -34,8 +35,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 #: A blank between two other characters always starts a new match of SPLIT.
 BETWEEN = rf"(?<=[^{SPACE}]) (?=[^{SPACE}])"
 
-SLICE_BYTES = 4 << 20
-#: Encoded words that a worker keeps.
+SLICE_BYTES = 1 << 20
+#: Encoded words that a worker keeps.  Beyond it the later half goes: frequent words come early.
 KEPT_WORDS = 600_000
 
 ENCODE_WORDS = """
@@ -116,7 +117,7 @@ class WordCodec:
             self.db.register("texts", pa.table({"word": np.arange(len(new), dtype=np.int32), "text": pa.array(new, pa.string())}))
             self.db.execute(f"CREATE OR REPLACE TEMP TABLE fresh AS SELECT text, ids, decoded FROM ({DECODE_WORDS}) JOIN texts USING (word)")
             if self.db.execute("SELECT count(*) FROM known").fetchall()[0][0] + len(new) > KEPT_WORDS:
-                self.db.execute("DELETE FROM known")
+                self.db.execute("DELETE FROM known WHERE rowid >= ?", [KEPT_WORDS // 2])
             self.db.execute("INSERT INTO known SELECT * FROM fresh")
             done |= {t: (i, d) for t, i, d in self.db.execute("SELECT * FROM fresh").fetchall()}
         return done
@@ -145,9 +146,10 @@ class TextCodec:
 
     def _learn(self, first: set[str], later: set[str]) -> None:
         """Encode pieces at the start of a text and pieces that follow a blank."""
-        for known in (self.first, self.later):
-            if len(known) > KEPT_WORDS:
-                known.clear()
+        if len(self.first) > KEPT_WORDS:
+            self.first = dict(islice(self.first.items(), KEPT_WORDS // 2))
+        if len(self.later) > KEPT_WORDS:
+            self.later = dict(islice(self.later.items(), KEPT_WORDS // 2))
         first, later = [p for p in first if p not in self.first], [p for p in later if p not in self.later]
         parts = [self.split.findall(p) for p in first] + [self.split.findall(" " + p) for p in later]
         codes = self.words.encode(list({w for part in parts for w in part}))
