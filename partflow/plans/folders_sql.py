@@ -47,3 +47,8 @@ SELECT line AS id, count(*)::BIGINT AS n_lines,
        min(modified_at) AS first_seen, max(modified_at) AS last_seen
 FROM id_lines WHERE line <> '' GROUP BY line
 """
+
+UNMAPPED_IDS_SQL = ID_LINES + """
+SELECT line AS id, min(modified_at) FILTER (key = 'raw') AS first_seen
+FROM id_lines WHERE line != '' AND key IN ('raw', 'mapped') GROUP BY line HAVING NOT bool_or(key = 'mapped')
+"""
