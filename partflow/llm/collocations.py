@@ -297,13 +297,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     for known, lengths in ((0, (1,)), (1, (2,)), (2, tuple(range(3, max_words + 1)))):
         if not lengths or lengths[0] > max_words:
             break
+        if levels:
+            bits = _filter(spark, levels[-1])
         runs = saved(texts.mapInArrow(_counter(lengths, known, bits), "lang string, phrase string, n long"), "phrase-runs")
         if totals is None:
             totals = runs.groupBy("lang").agg(F.sum("n").alias("total"))
         found = saved(_merged(runs).where(F.col("n") >= min_count)
                       .select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"), "phrases")
         levels.append(found)
-        bits = _filter(spark, found)
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.unionByName(level)

@@ -48,6 +48,14 @@ def test_collocations_match_a_plain_version(spark, rows, monkeypatch):
     assert collocations.collocations(frame.limit(0)).count() == 0
 
 
+def test_longest_phrases_of_different_lengths_are_counted_in_small_chunks(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 30)
+    rows = [(f"l{i % 9}", f"a{i} b{i} c{i} d{i}. a{i} b{i} c{i} d{i}") for i in range(40)]
+    frame = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    frequent, _ = collocations.frequent_phrases(frame, min_count=2)
+    assert {r.words: r["count"] for r in frequent.groupBy("words").count().collect()} == {1: 160, 2: 120, 3: 80, 4: 40}
+
+
 def test_small_containers_burst_and_spill_without_losing_counts(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 32)
     trie, want, got = collocations.HatTrie(), Counter(), Counter()
