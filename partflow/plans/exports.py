@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partflow.functions.lines import export_target, segment_line
 from partflow.functions.paths import decode_file_uri, dt_of_path
 from partflow.session import new_run_dir
-from partflow.sinks.files import publish_files, raise_if_failed, read_files_by_name, write_files_by_key, write_partitioned_text
+from partflow.sinks.files import publish_files, raise_if_failed, read_files_by_name, read_pieces, write_files_by_key, write_partitioned_text
 from partflow.sources.files import has_subfolder, list_staged_files
 from partflow.sources.json import parse_segment_lines
 from partflow.tables import read_table
@@ -112,7 +112,7 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
     Target names come either from ``names`` (``keys..., target``; keys
     without lines are reported ``missing``) or from ``target``, an expression
     over the keys.  Two keys with one target raise.  Returns one row per target: ``target``, the keys,
-    ``n_lines`` and ``status`` (``ok``, ``missing``, ``failed``), also left in
+    ``n_lines``, ``status`` (``ok``, ``missing``, ``failed``) and ``pieces`` (see ``read_pieces``), also left in
     ``<run_dir>/status``; with ``on_error='raise'`` a failed copy raises after
     that.  Without failures the staged copy, which this run created, is then
     removed unless ``keep_staging``.
@@ -126,12 +126,16 @@ def stage_and_publish(spark: SparkSession, rows: DataFrame, keys: list[str], des
     parts = write_files_by_key(ordered, keys, f"{run_dir}/stage", f"{run_dir}/parts", compression)
     manifest = parts.join(names, on=keys).select("source", "target", "part")
     published = publish_files(spark, manifest, dest_root, f"{run_dir}/publish", on_error="warn")
-    status = (names.join(counts, on=keys, how="left")
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (parts.select(*keys, F.struct(F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"), "bytes",
+                                           F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("first_line")).alias("piece"))
+              .groupBy(*keys).agg(F.collect_list("piece").alias("pieces")))
+    status = (names.join(counts, on=keys, how="left").join(pieces, on=keys, how="left")
               .join(published.select("target", F.col("status").alias("_copy")), on="target",
                     how="left")
               .select("target", *keys, F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
                       F.when(F.col("_copy") == "failed", "failed")
-                      .when(F.col("n_lines") > 0, "ok").otherwise("missing").alias("status")))
+                      .when(F.col("n_lines") > 0, "ok").otherwise("missing").alias("status"), "pieces"))
     status.write.mode("errorifexists").parquet(f"{run_dir}/status")
     result = spark.read.parquet(f"{run_dir}/status")
     if on_error == "raise":
@@ -173,7 +177,9 @@ def read_delivered_lines(spark: SparkSession, dest_root: str, targets: DataFrame
 
     With ``targets`` (a status table) only its files are returned, among them
     those in folders or under names with a leading ``_`` or ``.``, which
-    Spark's readers skip."""
+    Spark's readers skip.  If it tells the files' ``pieces``, these are read in parallel."""
+    if targets is not None and "pieces" in targets.columns:
+        return read_pieces(targets.where("status = 'ok'"), dest_root, "target")
     if targets is not None:
         hidden = F.col("target").rlike(r"(^|/)[_.]")
         seen = read_delivered_lines(spark, dest_root).where(~hidden)
@@ -215,7 +221,7 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
     ``lines`` is a segment line table (``path, line``); ``requests`` has
     ``customer_id, export_date, stamp, prefix``.  Staging happens in a fresh
     folder below ``staging_root``.  Returns the status per target
-    (``target, customer_id, export_date, n_lines, status``); raises after the
+    (``target, customer_id, export_date, n_lines, status, pieces``); raises after the
     status is written when a copy failed and ``on_error='raise'``.
     """
     run_dir = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex}"
@@ -224,7 +230,7 @@ def run_staged_export(spark: SparkSession, lines: DataFrame, requests: DataFrame
     status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
                                names=names, on_error=on_error)
     return status.select("target", customer_of_file_key(F.col("customer_id")).alias("customer_id"),
-                         F.to_date("day").alias("export_date"), "n_lines", "status")
+                         F.to_date("day").alias("export_date"), "n_lines", "status", "pieces")
 
 
 def _staged_export_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
@@ -238,7 +244,7 @@ def _staged_export_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def staged_export_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the requested exports and report each target's status."""
     status, _ = _staged_export_run(spark, tables_dir)
-    return status
+    return status.drop("pieces")
 
 
 def staged_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,7 +407,7 @@ def run_daily_export(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     status = stage_and_publish(spark, rows, ["customer_id", "day"], dest_root, run_dir,
                                target=target)
     return status.select("target", customer_of_file_key(F.col("customer_id")).alias("customer_id"),
-                         F.to_date("day").alias("dt"), "n_lines", "status")
+                         F.to_date("day").alias("dt"), "n_lines", "status", "pieces")
 
 
 def daily_customer_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: schema of the status rows the publisher reports, one per target
 PUBLISH_STATUS = "target string, parts int, bytes bigint, status string, error string"
 
+#: About so many bytes of delivered files are read by one task.
+READ_BYTES = 32 << 20
+
+
 def write_partitioned_text(df: DataFrame, root: str, partition_by: Sequence[str],
                            compression: str | None = "gzip",
                            mode: str = "overwrite") -> None:
@@ -52,12 +57,13 @@ def _write_key_files(keys: Sequence[str], stage_dir: str, compression: str | Non
         fs, folder = pafs.FileSystem.from_uri(to_pyarrow_uri(stage_dir))
         part, own = TaskContext.get().partitionId(), uuid.uuid4().hex  # another attempt writes other files
         suffix = ".gz" if compression == "gzip" else ""
-        current, stream, done = None, None, []
+        current, stream, done, n_lines = None, None, [], 0
 
         def close() -> None:
             if stream is not None:
                 stream.close()
-                done.append((*current, part, f"{stage_dir}/{own}-{len(done)}{suffix}"))
+                name = f"{own}-{len(done)}{suffix}"
+                done.append((*current, part, f"{stage_dir}/{name}", n_lines, fs.get_file_info(f"{folder}/{name}").size))
 
         for batch in batches:
             if not len(batch):
@@ -77,13 +83,15 @@ def _write_key_files(keys: Sequence[str], stage_dir: str, compression: str | Non
                 key = tuple(batch[k][first].as_py() for k in keys)
                 if key != current:
                     close()
-                    current = key
+                    current, n_lines = key, 0
                     stream = fs.open_output_stream(f"{folder}/{own}-{len(done)}{suffix}", compression=compression)
-                stream.write(text.slice(ends[first], ends[last] - ends[first]))
+                block = text.slice(ends[first], ends[last] - ends[first])
+                stream.write(block)
+                n_lines += int(np.count_nonzero(np.frombuffer(block, np.uint8) == 10))  # a value may hold line ends
         close()
-        columns = list(zip(*done)) or [()] * (len(keys) + 2)
-        kinds = [pa.string()] * len(keys) + [pa.int32(), pa.string()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*keys, "part", "source"])
+        columns = list(zip(*done)) or [()] * (len(keys) + 4)
+        kinds = [pa.string()] * len(keys) + [pa.int32(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*keys, "part", "source", "lines", "bytes"])
 
     return write
 
@@ -93,12 +101,12 @@ def write_files_by_key(ordered: DataFrame, keys: Sequence[str], stage_dir: str,
     """Write the ``data`` lines of ``ordered``, whose partitions are sorted by ``keys`` (strings, never NULL), as one file per
     key and partition straight into the folder ``stage_dir``.
 
-    Returns ``keys..., part, source``: the partition and the file, one row each, kept in ``report_dir``.  Only files of
+    Returns ``keys..., part, source, lines, bytes``: the partition, the file and its size, one row each, kept in ``report_dir``.  Only files of
     successful tasks are reported, so repeated tasks do no harm."""
     jvm = ordered.sparkSession.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(stage_dir)
     folder.getFileSystem(ordered.sparkSession.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-    schema = ", ".join([*(f"`{k}` string" for k in keys), "part int", "source string"])
+    schema = ", ".join([*(f"`{k}` string" for k in keys), "part int", "source string", "lines bigint", "bytes bigint"])
     ordered.select(*keys, "data").mapInArrow(_write_key_files(list(keys), stage_dir, compression), schema).write.parquet(report_dir)
     return ordered.sparkSession.read.schema(schema).parquet(report_dir)
 
@@ -270,6 +278,52 @@ def read_files_by_name(files: DataFrame, root: str) -> DataFrame:
     return named.repartition("target").mapInArrow(_lines_of_files, "target string, line_index bigint, data string")
 
 
+def _lines_of_pieces(columns: Sequence[str]):
+    """A function that reads pieces of files (``uri, start, bytes, first_line``) a few megabytes at a time."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        def block(batch, i, first, text):
+            data = np.frombuffer(text, np.uint8)
+            ends = np.flatnonzero(data == 10)
+            offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+            lines = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data[data != 10]))
+            return pa.RecordBatch.from_arrays([*(pa.repeat(batch[c][i], len(ends)) for c in columns),
+                                               pa.array(np.arange(first, first + len(ends))), lines], [*columns, "line_index", "data"])
+
+        for batch in batches:
+            for i, piece in enumerate(batch.select(["uri", "start", "bytes", "first_line"]).to_pylist()):
+                fs, path = pafs.FileSystem.from_uri(to_pyarrow_uri(piece["uri"]))
+                first, rest = piece["first_line"], b""
+                with fs.open_input_file(path) as whole:
+                    stream = whole.get_stream(piece["start"], piece["bytes"])
+                    if path.endswith(".gz"):
+                        stream = pa.CompressedInputStream(stream, "gzip")
+                    while chunk := stream.read(4 << 20):
+                        head, end, tail = chunk.rpartition(b"\n")
+                        if end:
+                            lines = block(batch, i, first, rest + head + end)
+                            yield lines
+                            first, rest = first + len(lines), tail
+                        else:
+                            rest += chunk
+    return read
+
+
+def read_pieces(files: DataFrame, root: str, *columns: str) -> DataFrame:
+    """``columns..., line_index, data`` for every line of the files ``<root>/<target>``, with each line's position in its file.
+
+    ``files`` has ``target``, the ``columns`` and ``pieces``: what each file was put together from, as structs of
+    ``start, bytes, first_line``.  Pieces are read by different tasks, compressed ones too, and lines are never
+    shuffled, so a large file is shared out."""
+    pieces = files.select(*columns, F.concat(F.lit(root.rstrip("/") + "/"), "target").alias("uri"), F.inline("pieces"))
+    schema = ", ".join(f"`{c}` {files.schema[c].dataType.simpleString()}" for c in columns)
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    n_bytes = pieces.agg(F.sum("bytes")).first()[0] or 0
+    return (pieces.repartition(max(tasks, n_bytes // READ_BYTES), "uri", "start")
+            .mapInArrow(_lines_of_pieces(columns), f"{schema}, line_index bigint, data string"))
+
+
 def write_text_file(df: DataFrame, column: Column | str, dest_path: str, work_dir: str) -> None:
     """Write the rows of one string column as a single text file at exactly
     ``dest_path``, each line ending in a newline, replacing that file only.
