@@ -386,9 +386,7 @@ def direct_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "direct-export")
     status = run_direct_export(spark, read_table(spark, tables_dir, "segment_lines", "path", "line"),
                                f"{run}/dest", f"{run}/staging")
-    delivered = read_delivered_lines(spark, f"{run}/dest")
-    return (delivered.join(status.select("target", "customer_id"), on="target")
-            .select("customer_id", "data"))
+    return read_pieces(status, f"{run}/dest", "customer_id").select("customer_id", "data")
 
 
 def run_daily_export(spark: SparkSession, lines: DataFrame, accounts: DataFrame,

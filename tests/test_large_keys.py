@@ -29,3 +29,9 @@ def test_a_requested_file_is_read_back_by_several_tasks(spark, tmp_path):
     got = exports.read_delivered_lines(spark, f"{tmp_path}/dest", status).withColumn("task", F.spark_partition_id()).collect()
     assert [r.data for r in sorted(got, key=lambda r: r.line_index)] == want
     assert sorted(r.line_index for r in got) == list(range(400)) and len({r.task for r in got}) > 1
+
+
+def test_direct_export_is_read_back_without_a_join(spark, tmp_path):
+    _, want = segment_table(spark, tmp_path)
+    got = exports.direct_segment_export(spark, str(tmp_path))
+    assert sorted(r.data for r in got.collect()) == want and "Join" not in plan(got)
