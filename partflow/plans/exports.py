@@ -415,9 +415,7 @@ def daily_customer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = run_daily_export(spark, read_table(spark, tables_dir, "segment_lines", "path", "line"),
                               read_table(spark, tables_dir, "accounts", "customer_id", "status"),
                               f"{run}/dest", f"{run}/staging")
-    delivered = read_delivered_lines(spark, f"{run}/dest")
-    return (delivered.join(status.select("target", "customer_id", "dt"), on="target")
-            .select("customer_id", "dt", "line_index", "data"))
+    return read_pieces(status, f"{run}/dest", "customer_id", "dt")
 
 
 def split_by_key_safety(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -35,3 +35,10 @@ def test_direct_export_is_read_back_without_a_join(spark, tmp_path):
     _, want = segment_table(spark, tmp_path)
     got = exports.direct_segment_export(spark, str(tmp_path))
     assert sorted(r.data for r in got.collect()) == want and "Join" not in plan(got)
+
+
+def test_daily_export_is_read_back_without_a_join(spark, tmp_path):
+    _, want = segment_table(spark, tmp_path)
+    spark.createDataFrame([("c0", "active")], "customer_id string, status string").write.parquet(f"{tmp_path}/accounts.parquet")
+    got = exports.daily_customer_export(spark, str(tmp_path))
+    assert [(r.line_index, r.data) for r in got.orderBy("line_index").collect()] == list(enumerate(want)) and "Join" not in plan(got)
