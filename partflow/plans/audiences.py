@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from partflow.functions.lines import segment_line
 from partflow.functions.paths import folder_of_path, partition_value
 from partflow.operators.latest import newest_per_key
-from partflow.plans.exports import customer_of_file_key, file_key, read_delivered_lines, stage_and_publish
+from partflow.plans.exports import customer_of_file_key, file_key, stage_and_publish
 from partflow.plans.profiles import profile_objects
 from partflow.plans.segments import segment_objects
 from partflow.session import new_run_dir
+from partflow.sinks.files import read_pieces
 from partflow.sources.json import parse_profile_lines, parse_segment_lines
 from partflow.tables import read_table
 
@@ -113,7 +114,7 @@ def run_audience_export(spark: SparkSession, segment_lines: DataFrame, profile_l
 
 def read_audience_files(spark: SparkSession, dest_root: str, status: DataFrame) -> DataFrame:
     """The delivered lines as ``customer_id, user_id, data``; the last two fields of a line are lists without tabs."""
-    return (read_delivered_lines(spark, dest_root).join(status.select("target", "customer_id"), on="target")
+    return (read_pieces(status, dest_root, "customer_id")
             .select("customer_id", F.regexp_replace("data", r"\t[^\t]*\t[^\t]*\z", "").alias("user_id"), "data"))
 
 

@@ -42,3 +42,11 @@ def test_daily_export_is_read_back_without_a_join(spark, tmp_path):
     spark.createDataFrame([("c0", "active")], "customer_id string, status string").write.parquet(f"{tmp_path}/accounts.parquet")
     got = exports.daily_customer_export(spark, str(tmp_path))
     assert [(r.line_index, r.data) for r in got.orderBy("line_index").collect()] == list(enumerate(want)) and "Join" not in plan(got)
+
+
+def test_audience_files_are_read_back_without_a_join(spark, tmp_path):
+    frame, want = segment_table(spark, tmp_path)
+    feed = frame.select("path", F.col("line_no").alias("position"), "line", "arrived_at")
+    status = audiences.run_audience_export(spark, feed, feed.where("false"), f"{tmp_path}/staging", f"{tmp_path}/dest")
+    got = audiences.read_audience_files(spark, f"{tmp_path}/dest", status)
+    assert sorted(r.data for r in got.collect()) == [f"{x}\t" for x in want] and "Join" not in plan(got)
