@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from partflow.plans.segments import memberships, segment_objects
 from partflow.session import new_run_dir
+from partflow.tables import read_table
+
+#: Feed lines whose users one task sorts.
+LINES_PER_TASK = 50_000
 
 
 def membership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,6 +21,10 @@ def membership_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     day, on which the segment was missing, or NULL.  Days without any record of the user don't interrupt a spell."""
     objects = segment_objects(spark, tables_dir).where("customer_id IS NOT NULL AND user_id IS NOT NULL AND dt IS NOT NULL")
     held = F.filter(F.coalesce("segments", F.array().cast("array<string>")), lambda s: s.isNotNull())
+    # tasks sort a user's days with each of their segments, so their number grows with the feed
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                read_table(spark, tables_dir, "segment_lines").count() // LINES_PER_TASK)
+    objects = objects.repartition(tasks, "customer_id", "user_id")
     by_user = Window.partitionBy("customer_id", "user_id").orderBy("dt")
     days = (objects.groupBy("customer_id", "user_id", "dt").agg(F.array_distinct(F.flatten(F.collect_list(held))).alias("held"))
             .withColumn("day", F.row_number().over(by_user)).withColumn("next_dt", F.lead("dt").over(by_user)))

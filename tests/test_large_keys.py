@@ -50,3 +50,10 @@ def test_audience_files_are_read_back_without_a_join(spark, tmp_path):
     status = audiences.run_audience_export(spark, feed, feed.where("false"), f"{tmp_path}/staging", f"{tmp_path}/dest")
     got = audiences.read_audience_files(spark, f"{tmp_path}/dest", status)
     assert sorted(r.data for r in got.collect()) == [f"{x}\t" for x in want] and "Join" not in plan(got)
+
+
+def test_spells_of_a_longer_feed_are_found_by_more_tasks(spark, tmp_path, monkeypatch):
+    segment_table(spark, tmp_path)
+    monkeypatch.setattr(memberships, "LINES_PER_TASK", 25, raising=False)
+    got = memberships.membership_spells(spark, str(tmp_path))
+    assert got.count() == 400 and got.rdd.getNumPartitions() == 16
