@@ -57,3 +57,13 @@ def test_spells_of_a_longer_feed_are_found_by_more_tasks(spark, tmp_path, monkey
     monkeypatch.setattr(memberships, "LINES_PER_TASK", 25, raising=False)
     got = memberships.membership_spells(spark, str(tmp_path))
     assert got.count() == 400 and got.rdd.getNumPartitions() == 16
+
+
+def test_small_days_leave_one_file_each_in_a_stream(spark, tmp_path):
+    frame, want = segment_table(spark, tmp_path, customers=20)
+    frame.select("line").coalesce(1).write.text(f"{tmp_path}/in/dt=2026-03-04")
+    for query in start_segment_export(spark, f"{tmp_path}/in", f"{tmp_path}/ck", f"{tmp_path}/out", f"{tmp_path}/bad"):
+        query.awaitTermination()
+    files = list((tmp_path / "out").glob("customerId=*/dt=*/part-*"))
+    assert sorted(x for f in files for x in f.read_text().splitlines()) == want
+    assert 20 <= len(files) <= 20 + 4
