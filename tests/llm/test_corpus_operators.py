@@ -78,6 +78,21 @@ def test_neighbours_in_many_lists_and_dimensions(spark):
     assert len(got) == 200 and hits >= 0.9 * 200 * 20
 
 
+def test_neighbours_of_queries_that_lie_elsewhere(spark):
+    # made up for the test: tight clusters, and queries between them
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((40, 16))[random.integers(0, 40, 4000)] + 0.05 * random.standard_normal((4000, 16))
+    vectors[::100] = random.standard_normal((40, 16)) * 0.3
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.nearest_vectors(frame, frame.where("vec_id % 100 = 0"), 20, list_rows=100).groupBy("query_id").agg(
+            {"vec_id": "collect_list"}).toDF("query", "found").collect():
+        products = vectors @ vectors[r.query]
+        products[r.query] = -np.inf
+        hits += len(set(r.found) & set(np.argsort(-products)[:20].tolist()))
+    assert hits >= 0.9 * 40 * 20
+
+
 def test_pseudonyms_leave_columns_with_similar_names(spark):
     frame = spark.createDataFrame([("10.20.30.40", 1, 2, 3)], "text string, _old int, `text before` int, n_replaced int")
     got = pseudonyms.with_pseudonyms(frame, "key").first()
