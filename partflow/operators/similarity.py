@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def minhash_signatures(memberships: DataFrame, groups: Sequence[str], item: str, member: str,
@@ -30,30 +31,36 @@ def minhash_signatures(memberships: DataFrame, groups: Sequence[str], item: str,
 
 
 def similar_pairs(signatures: DataFrame, groups: Sequence[str], item: str, bands: int = 16,
-                  threshold: float = 0.5,
+                  threshold: float | None = 0.5,
                   sort_key: Callable[[Column], Column] | None = None) -> DataFrame:
     """Pairs of items of one group whose estimated Jaccard index is at least
     ``threshold``: ``groups..., item_a, item_b, jaccard``.
 
-    Band rows carry only (group, band, bucket, item); signatures are joined
-    back once per distinct candidate pair.  Both joins grow with the data, so
-    they are planned as sort-merge joins rather than left to a size estimate
-    that cannot see the band explode."""
+    Band rows carry only a key of (group, band, bucket), the group and the item.  Most items are
+    alone in their bucket and leave before the join.  Signatures are joined back once per distinct
+    candidate pair; with ``threshold`` None, for callers that count the index themselves, every
+    candidate is returned without an estimate: ``groups..., item_a, item_b``.  All joins grow with
+    the data, so they are planned as sort-merge joins rather than left to a size estimate that
+    cannot see the band explode."""
     groups = list(groups)
     width = F.size("sig")
     rows_per_band = F.floor(width / F.lit(bands)).cast("int")
     buckets = signatures.select(
         *groups, item,
-        F.posexplode(F.transform(
+        F.explode(F.transform(
             F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))
-        ).alias("_band", "_bucket"))
+            lambda b: F.xxhash64(*groups, b, F.slice("sig", b * rows_per_band + 1, rows_per_band)))
+        ).alias("_bucket"))
+    met = (buckets.withColumn("_items", F.count("*").over(Window.partitionBy("_bucket")))
+           .where("_items > 1").drop("_items"))
     order = sort_key or (lambda c: c)
-    left = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_a"))
-    right = buckets.select(*groups, "_band", "_bucket", F.col(item).alias("item_b"))
-    candidates = (left.hint("merge").join(right, on=groups + ["_band", "_bucket"])
+    left = met.select(*groups, "_bucket", F.col(item).alias("item_a"))
+    right = met.select(*groups, "_bucket", F.col(item).alias("item_b"))
+    candidates = (left.hint("merge").join(right, on=groups + ["_bucket"])
                   .where(order(F.col("item_a")) < order(F.col("item_b")))
                   .select(*groups, "item_a", "item_b").distinct())
+    if threshold is None:
+        return candidates
     sig_a = signatures.select(*groups, F.col(item).alias("item_a"), F.col("sig").alias("sig_a"))
     sig_b = signatures.select(*groups, F.col(item).alias("item_b"), F.col("sig").alias("sig_b"))
     verified = (candidates.join(sig_a.hint("merge"), on=groups + ["item_a"])

@@ -15,7 +15,9 @@ def test_finds_pairs_at_the_threshold(spark, tmp_path):
              for n, (u, s) in enumerate(rows)]
     spark.createDataFrame(lines, "line_id long, path string, line_no int, line string").write.parquet(
         str(tmp_path / "segment_lines.parquet"))
-    found = {(r.segment_a, r.segment_b): r.jaccard for r in segment_similarity_approx(spark, str(tmp_path)).collect()}
+    pairs = segment_similarity_approx(spark, str(tmp_path))
+    assert not [f for f in pairs.inputFiles() if "segment_lines" in f]  # the feed was read once, not by every branch
+    found = {(r.segment_a, r.segment_b): r.jaccard for r in pairs.collect()}
     assert found.pop(("1000", "1001")) == 1.0
     assert set(found) <= {(str(2 * i), str(2 * i + 1)) for i in range(60)} and set(found.values()) == {0.5}
     assert len(found) >= 57
