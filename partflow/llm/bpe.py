@@ -14,7 +14,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import islice
 
 import duckdb
 import numpy as np
@@ -54,8 +53,7 @@ WITH RECURSIVE parts(word, tokens, ranks, best) AS (
 SELECT word, tokens FROM parts WHERE best = {none}
 """
 DECODE_WORDS = """
-SELECT word, string_agg(token::VARCHAR, ',' ORDER BY place) AS ids,
-       decode(unhex(string_agg(digits, '' ORDER BY place))) AS decoded
+SELECT word, decode(unhex(string_agg(digits, '' ORDER BY place))) AS decoded
 FROM (SELECT word, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM encoded)
 JOIN vocabulary USING (token) GROUP BY word
 """
@@ -115,9 +113,11 @@ class WordCodec:
             self.db.execute("CREATE OR REPLACE TEMP TABLE encoded AS " + ENCODE_WORDS.format(none=self.none)
                             + " UNION ALL SELECT word, tokens FROM whole_words")
             self.db.register("texts", pa.table({"word": np.arange(len(new), dtype=np.int32), "text": pa.array(new, pa.string())}))
-            self.db.execute(f"CREATE OR REPLACE TEMP TABLE fresh AS SELECT text, ids, decoded FROM ({DECODE_WORDS}) JOIN texts USING (word)")
+            self.db.execute(f"""CREATE OR REPLACE TEMP TABLE fresh AS SELECT text, array_to_string(tokens, ',') AS ids, decoded
+                                FROM ({DECODE_WORDS}) JOIN encoded USING (word) JOIN texts USING (word)""")
             if self.db.execute("SELECT count(*) FROM known").fetchall()[0][0] + len(new) > KEPT_WORDS:
-                self.db.execute("DELETE FROM known WHERE rowid >= ?", [KEPT_WORDS // 2])
+                # a new table, since deleted rows would keep their memory
+                self.db.execute(f"CREATE OR REPLACE TABLE known AS SELECT * FROM known WHERE rowid < {KEPT_WORDS // 2}")
             self.db.execute("INSERT INTO known SELECT * FROM fresh")
             done |= {t: (i, d) for t, i, d in self.db.execute("SELECT * FROM fresh").fetchall()}
         return done
@@ -136,27 +136,18 @@ class WordCodec:
 
 
 class TextCodec:
-    """Encodes texts from pieces between single blanks, each encoded once."""
+    """Encodes texts from pieces between single blanks.
+
+    Pieces are kept for one call only.  Most differ from text to text, so keeping them for a whole task would take
+    more memory than its texts; their words are in the worker's database."""
 
     def __init__(self, ranks: bytes) -> None:
         self.words = WordCodec(ranks)
         self.split, self.between = regex.compile(SPLIT), regex.compile(BETWEEN)
-        self.first: dict[str, tuple[str, str] | None] = {}
-        self.later: dict[str, tuple[str, str] | None] = {}
-
-    def _learn(self, first: set[str], later: set[str]) -> None:
-        """Encode pieces at the start of a text and pieces that follow a blank."""
-        if len(self.first) > KEPT_WORDS:
-            self.first = dict(islice(self.first.items(), KEPT_WORDS // 2))
-        if len(self.later) > KEPT_WORDS:
-            self.later = dict(islice(self.later.items(), KEPT_WORDS // 2))
-        first, later = [p for p in first if p not in self.first], [p for p in later if p not in self.later]
-        parts = [self.split.findall(p) for p in first] + [self.split.findall(" " + p) for p in later]
-        codes = self.words.encode(list({w for part in parts for w in part}))
-        for i, part in enumerate(parts):
-            both = [codes[w] for w in part]
-            known, piece = (self.first, first[i]) if i < len(first) else (self.later, later[i - len(first)])
-            known[piece] = ",".join([b[0] for b in both]), "".join([b[1] for b in both])
+
+    def _words(self, piece: str) -> list[str]:
+        """The matches of SPLIT in a piece that follows a blank."""
+        return [" " + piece] if piece.isascii() and piece.isalpha() else self.split.findall(" " + piece)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """The ids of each text, joined by commas, and the text they decode to."""
@@ -165,13 +156,17 @@ class TextCodec:
         uneven = {p for p in distinct if not p or p[0].isspace() or p[-1].isspace()}
         if uneven:  # several blanks in a row: split these texts where it is safe
             pieces = [p if uneven.isdisjoint(p) else self.between.split(t) for p, t in zip(pieces, texts)]
-        later: set[str] = set()
-        for p in pieces:
-            later.update(p[1:])
-        self._learn({p[0] for p in pieces}, later)
+        # pieces at the start of a text, and pieces that follow a blank
+        first = {p: self.split.findall(p) for p in {p[0] for p in pieces}}
+        later = {p: self._words(p) for p in set().union(*(p[1:] for p in pieces))}
+        codes = self.words.encode(list({w for known in (first, later) for part in known.values() for w in part}))
+        for known in (first, later):
+            for piece, part in known.items():
+                both = [codes[w] for w in part]
+                known[piece] = both[0] if len(both) == 1 else (",".join([b[0] for b in both]), "".join([b[1] for b in both]))
         for p in pieces:
-            codes = [self.first[p[0]], *map(self.later.__getitem__, p[1:])]
-            yield ",".join([c[0] for c in codes if c[0]]), "".join([c[1] for c in codes])
+            found = [first[p[0]], *map(later.__getitem__, p[1:])]
+            yield ",".join([c[0] for c in found if c[0]]), "".join([c[1] for c in found])
 
 
 def with_tokens(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,6 +228,18 @@ def test_bpe_matches_tiktoken_and_round_trips():
         assert ids == ",".join(map(str, exact.encode_ordinary(t))) and decoded == t
 
 
+def test_bpe_keeps_no_pieces_between_calls():
+    with open(bpe.default_rank_file(), "rb") as file:
+        codec = bpe.TextCodec(file.read())
+    tracemalloc.start()
+    for start in range(0, 60_000, 20_000):  # words made up for the test, all different
+        for _ in codec.encode([" ".join(f"w{i}x" for i in range(start, start + 20_000))]):
+            pass
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 2_000_000
+
+
 def test_boilerplate_lines_go_and_others_stay(spark):
     rows = [(i, f"own line {i}\nmenu", "s") for i in range(100)] + [(100, None, "s"), (101, "menu", "t"), (102, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
